@@ -16,7 +16,8 @@ def datelist_bitmap(dates: Column, as_of: Column, days: int = 31, top_bit: int =
         F.lit(0).cast("long"),
         lambda acc, d: F.when(
             F.datediff(as_of, d).between(0, days - 1),
-            acc.bitwiseOR(F.shiftleft(F.lit(1).cast("long"), F.lit(top_bit) - F.datediff(as_of, d))),
+            # A power of two is exact in a double, so the cast back to long is exact.
+            acc.bitwiseOR(F.pow(F.lit(2.0), F.lit(top_bit) - F.datediff(as_of, d)).cast("long")),
         ).otherwise(acc),
     )
 
