@@ -162,7 +162,7 @@ o AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
 s AS (SELECT *, sum(op) OVER (PARTITION BY user_id ORDER BY event_time
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
 ss AS (SELECT user_id, sid, count(*) AS n,
-              epoch(max(event_time)) - epoch(min(event_time)) AS secs FROM s GROUP BY user_id, sid)
+              (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000.0 AS secs FROM s GROUP BY user_id, sid)
 SELECT user_id, count(*) AS sessions, sum(secs)::DOUBLE AS active_seconds, sum(n)::BIGINT AS events,
        (SELECT count(DISTINCT host) FROM u WHERE u.user_id = ss.user_id) AS distinct_hosts,
        sum(n) / count(*) AS events_per_session
@@ -176,7 +176,7 @@ o AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
       FROM u WINDOW w AS (PARTITION BY device_id ORDER BY event_time)),
 s AS (SELECT *, sum(op) OVER (PARTITION BY device_id ORDER BY event_time
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
-ss AS (SELECT device_id, epoch(max(event_time)) - epoch(min(event_time)) AS secs FROM s GROUP BY device_id, sid)
+ss AS (SELECT device_id, (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000.0 AS secs FROM s GROUP BY device_id, sid)
 SELECT coalesce(dv.device_type, 'unknown') AS device_type, count(*) AS sessions, avg(secs) AS mean_seconds,
        quantile_cont(secs, 0.5) AS p50_seconds, quantile_cont(secs, 0.9) AS p90_seconds
 FROM ss LEFT JOIN dv USING (device_id) GROUP BY 1
