@@ -74,7 +74,7 @@ ev AS (
 # Raw rows of signed-in users with an event time, repeats kept.
 SQL_SIGNED_IN = f"""
 si AS (
-  SELECT user_id, device_id, host, url, event_time AT TIME ZONE 'UTC' AS event_time, {SQL_DATE} AS date
+  SELECT user_id, device_id, ip, host, url, event_time AT TIME ZONE 'UTC' AS event_time, {SQL_DATE} AS date
   FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
 """
 
