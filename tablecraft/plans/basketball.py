@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tablecraft.functions.numbers import exact_mean, safe_ratio
 from tablecraft.functions.tiers import step_band
 from tablecraft.operators.dedup import dedup_by_key
-from tablecraft.operators.dimension import period_spine, type013_attributes
+from tablecraft.operators.dimension import period_spine, scd2_backfill, type013_attributes
 from tablecraft.operators.reports import ranked_top
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
@@ -102,6 +102,19 @@ def player_transition_summary(spark: SparkSession, tables_dir: str) -> DataFrame
         count(STATE_RETURNED).alias("returned_players"))
 
 
+def player_activity_history_scd(spark: SparkSession, tables_dir: str, last_season: int = LAST_SEASON) -> DataFrame:
+    """Type-2 history of each player's activity: one row per run of seasons in or out of the league.
+
+    Built from the dense per-season rows of the transitions job, so a retirement gap shows
+    as its own inactive run; the last run of every player ends at ``last_season``.
+    """
+    seasons = player_state_transitions(spark, tables_dir, last_season)
+    hist = scd2_backfill(seasons, ["player_name"], "season", ["is_active"], last_season)
+    return hist.select("player_name", "is_active", F.col("start_date").cast("int").alias("start_season"),
+                       F.col("end_date").cast("int").alias("end_season"),
+                       F.col("current_year").cast("int").alias("current_season"))
+
+
 # ---------------------------------------------------------------- player dimension
 
 def player_team_scd_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -613,3 +626,13 @@ SELECT c.team_id, c.season::INT AS season, c.games, c.points,
 FROM p c LEFT JOIN p p1 ON p1.team_id = c.team_id AND p1.season = c.season - 1
          LEFT JOIN p p2 ON p2.team_id = c.team_id AND p2.season = c.season - 2
 """
+
+PLAYER_ACTIVITY_HISTORY_SCD_SQL = """
+WITH t AS (""" + PLAYER_STATE_TRANSITIONS_SQL + """),
+c AS (SELECT *, CASE WHEN lag(is_active) OVER w IS NOT DISTINCT FROM is_active THEN 0 ELSE 1 END AS chg
+      FROM t WINDOW w AS (PARTITION BY player_name ORDER BY season)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY player_name ORDER BY season) AS run FROM c)
+SELECT player_name, is_active, min(season)::INT AS start_season, max(season)::INT AS end_season,
+       2022 AS current_season
+FROM r GROUP BY player_name, run, is_active
+"""

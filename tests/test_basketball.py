@@ -25,6 +25,7 @@ CASES = [
     (b.player_stat_correlation, b.PLAYER_STAT_CORRELATION_SQL),
     (b.games_box_score_counts, b.GAMES_BOX_SCORE_COUNTS_SQL),
     (b.team_points_year_over_year, b.TEAM_POINTS_YEAR_OVER_YEAR_SQL),
+    (b.player_activity_history_scd, b.PLAYER_ACTIVITY_HISTORY_SCD_SQL),
 ]
 
 
