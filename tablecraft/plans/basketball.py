@@ -13,6 +13,7 @@ from tablecraft.functions.tiers import step_band
 from tablecraft.operators.dedup import dedup_by_key
 from tablecraft.operators.dimension import period_spine, scd2_backfill, type013_attributes
 from tablecraft.operators.reports import ranked_top
+from tablecraft.operators.windows import bucketed_positions
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
 from tablecraft.sources.sinks import write_parquet
@@ -93,7 +94,9 @@ def transition_state(prev: Column, cur: Column) -> Column:
 def player_transition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season, counts of players by transition state (zero when absent)."""
     t = player_state_transitions(spark, tables_dir)
-    count = lambda s: F.count_if(F.col("state") == s).cast("long")
+    def count(state: str) -> Column:
+        return F.count_if(F.col("state") == state).cast("long")
+
     return t.groupBy("season").agg(
         count(STATE_NEW).alias("new_players"),
         count(STATE_CONTINUED).alias("continued_players"),
@@ -272,13 +275,14 @@ def best_90_game_win_stretch(spark: SparkSession, tables_dir: str, n: int = 90)
 
     Wins in the stretch ending at game ``p`` are the running win count at ``p`` minus the
     count at ``p - n``; the earlier count comes from an equi-join on position, so no
-    per-row frame is rescanned.
+    per-row frame is rescanned.  Positions and running counts are numbered per team-month
+    with month offsets, so no task orders a whole team's schedule.
     """
-    tg = team_games(spark, tables_dir).where(F.col("home_team_wins").isNotNull())
-    w = Window.partitionBy("team_id").orderBy("game_date_est", "game_id")
-    pos = tg.select("team_id", F.row_number().over(w).alias("pos"),
-                    F.sum(F.col("won").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-                     .alias("cum"))
+    tg = (team_games(spark, tables_dir).where(F.col("home_team_wins").isNotNull())
+          .withColumn("won", F.col("won").cast("int"))
+          .withColumn("month", F.trunc("game_date_est", "month")))
+    pos = (bucketed_positions(tg, ["team_id"], "month", ["game_date_est", "game_id"], running=["won"])
+           .select("team_id", "pos", F.col("cum_won").alias("cum")))
     a, b = pos.alias("a"), pos.alias("b")
     ends = a.where(F.col("pos") >= n).join(
         b, (F.col("a.team_id") == F.col("b.team_id")) & (F.col("b.pos") == F.col("a.pos") - n), "left")
@@ -399,7 +403,9 @@ def team_points_year_over_year(spark: SparkSession, tables_dir: str) -> DataFram
     p1 = per.select("team_id", (F.col("season") + 1).alias("season"), F.col("points").alias("points_prev"))
     p2 = per.select("team_id", (F.col("season") + 2).alias("season"), F.col("points").alias("points_prev2"))
     out = cur.join(p1, ["team_id", "season"], "left").join(p2, ["team_id", "season"], "left")
-    change = lambda prev: safe_ratio(F.col("points") - F.col(prev), F.col(prev))
+    def change(prev: str) -> Column:
+        return safe_ratio(F.col("points") - F.col(prev), F.col(prev))
+
     return out.select("team_id", F.col("season").cast("int"), "games", "points",
                       "points_prev", change("points_prev").alias("change_1y"),
                       "points_prev2", change("points_prev2").alias("change_2y"))

@@ -14,7 +14,8 @@ from tablecraft.functions.numbers import safe_ratio
 from tablecraft.functions.web import host_key, parse_payload, payload_field, url_path, utc_date
 from tablecraft.operators.quality import key_audit, null_rate, rate_checks
 from tablecraft.operators.sessions import previous_time
-from tablecraft.plans.web_common import AS_OF, SPAN_START, calendar, devices, events, raw_events
+from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, calendar,
+                                         devices, events, raw_events)
 from tablecraft.sources import read_table
 from tablecraft.sources.schemas import KEYS
 
@@ -207,7 +208,6 @@ def checkout_completion_ratio_check(spark: SparkSession, tables_dir: str) -> Dat
 # DuckDB statements computing the same results independently, over the source tables
 # registered as views under their own names.
 
-from tablecraft.plans.web_common import SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS  # noqa: E402
 
 SQL_PATH = ("CASE WHEN regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)', 1) = '' THEN '/' "
             "ELSE regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)', 1) END")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.operators.quality import check_rows
 from tablecraft.operators.sessions import session_rows
-from tablecraft.plans.web_common import devices, events, with_device_attrs
+from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS, devices, events, with_device_attrs
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources.sinks import write_clustered, write_parquet
 
@@ -124,7 +124,6 @@ def audit_sessions(staged: DataFrame, n_events: int) -> DataFrame:
 # DuckDB statements computing the same results independently, over the source tables
 # registered as views under their own names.
 
-from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS  # noqa: E402
 
 _SESSIONS = f"WITH {SQL_EVENTS}," + """
 o AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL

@@ -15,7 +15,9 @@ from tablecraft.operators.dedup import dedup_by_key
 from tablecraft.operators.dimension import period_spine
 from tablecraft.operators.skew import heaviest_keys, salted_join
 from tablecraft.plans.basketball import box_rows
-from tablecraft.plans.web_common import (AS_OF, SPAN_START, UNKNOWN, calendar, devices, events, raw_events,
+from tablecraft.plans.quality_checks import SQL_PATH
+from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS,
+                                         SQL_SIGNED_IN, UNKNOWN, calendar, devices, events, raw_events,
                                          signed_in_rows, with_device_attrs)
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
@@ -312,8 +314,6 @@ def kpi_profit_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements computing the same results independently, over the source tables
 # registered as views under their own names.
 
-from tablecraft.plans.quality_checks import SQL_PATH  # noqa: E402
-from tablecraft.plans.web_common import SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, SQL_SIGNED_IN  # noqa: E402
 
 _VALID_JSON = "(json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT')"
 _JSON_FIELD = ("CASE WHEN coalesce({v}, false) THEN json_extract_string(CASE WHEN coalesce({v}, false) "

@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.functions.bits import any_bit_in, bit_string, datelist_bitmap
+from tablecraft.functions.web import utc_date
 from tablecraft.operators.cumulate import (active_days, as_date, datelist_backfill, monthly_slots,
                                            monthly_slots_step, run_datelist_day)
 from tablecraft.operators.skew import heaviest_keys, salted_join
-from tablecraft.functions.web import utc_date
-from tablecraft.plans.web_common import (AS_OF, calendar, devices, events, raw_events, signed_in_rows,
+from tablecraft.plans.web_common import (AS_OF, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, SQL_SIGNED_IN,
+                                         calendar, devices, events, raw_events, signed_in_rows,
                                          with_device_attrs)
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources.sinks import overwrite_partitions
@@ -202,7 +203,6 @@ def events_with_user_first_seen(spark: SparkSession, tables_dir: str, hot_keys:
 # DuckDB statements computing the same results independently, over the source tables
 # registered as views under their own names.
 
-from tablecraft.plans.web_common import SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, SQL_SIGNED_IN  # noqa: E402
 
 _USER_BROWSER_DAYS = f"WITH {SQL_SIGNED_IN}, {SQL_DEVICES}," + """
 ub AS (SELECT DISTINCT si.user_id, coalesce(dv.browser_type, 'unknown') AS browser_type, si.date

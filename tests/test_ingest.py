@@ -52,7 +52,9 @@ def test_reload_leaves_other_partitions_untouched(spark, small):
     from tablecraft.runtime import new_run_dir
     root = new_run_dir(spark, "reload_test")
     g.load_events(spark, small, f"{root}/e", f"{root}/q")
-    files = lambda: {r[0] for r in spark.read.parquet(f"{root}/e").select(F.input_file_name()).distinct().collect()}
+    def files():
+        return {r[0] for r in spark.read.parquet(f"{root}/e").select(F.input_file_name()).distinct().collect()}
+
     before = files()
     g.load_events(spark, small, f"{root}/e", f"{root}/q", dt.date(2023, 3, 15))
     after = files()
