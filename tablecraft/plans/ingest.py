@@ -159,19 +159,16 @@ def device_activity_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date
 
 # ---------------------------------------------------------------- hourly dedup
 
-def hourly_dedup(raw: DataFrame, spread: int = 8) -> DataFrame:
+def hourly_dedup(raw: DataFrame) -> DataFrame:
     """Deduplicate each arrival hour on its own: one row per event per hour of ``received_at``.
 
-    Rows are clustered by (hour, hash of the event's values) so that copies meet in one
-    task and a busy hour is still written by several tasks.
+    Copies meet in one task through the group-by on (hour, event values); the write that
+    follows rebalances the rows by hour.
     """
     values = [c for c in SOURCE_COLUMNS if c != "received_at"]
     ev = raw.where(F.col("event_time").isNotNull()).withColumn(
         "arrival_hour", F.date_format("received_at", "yyyy-MM-dd-HH"))
-    ev = ev.withColumn("_spread", F.pmod(F.xxhash64(*values), F.lit(spread)))
-    ev = ev.repartition("arrival_hour", "_spread")
-    return (ev.groupBy("arrival_hour", "_spread", *values).agg(F.min("received_at").alias("received_at"))
-              .drop("_spread"))
+    return ev.groupBy("arrival_hour", *values).agg(F.min("received_at").alias("received_at"))
 
 
 def merge_hours(hours: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a daily load idempotent: rerunning a day rewrites that
-    day's folder and leaves every other folder's files untouched.
+    day's folder and leaves every other folder's files untouched.  Rows are rebalanced on the
+    partition columns first, so each folder gets few files; adaptive execution splits a
+    folder's rows over several tasks when they are many and merges small folders' tasks.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -21,6 +23,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet dataset as a whole."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -63,9 +67,10 @@ def write_clustered(df: DataFrame, path: str, column: str, sort_by: Sequence[str
     """Lay a table out with one folder per value of ``column``.
 
     A read filtered on ``column`` prunes every other folder, so it opens only that value's
-    files.  Rows are shuffled by the column so that each folder gets few, large files.
+    files.  Rows are rebalanced on the column so that each folder gets few, large files,
+    while a very busy value is still split over several tasks.
     """
-    out = df.repartition(column)
+    out = df.hint("rebalance", column)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").partitionBy(column).parquet(path)
