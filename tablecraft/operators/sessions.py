@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tablecraft.runtime import shared_dir
+
 
 def _micros(c: Column) -> Column:
     return F.unix_micros(c)
@@ -56,6 +58,10 @@ def assign_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds
     w = (Window.partitionBy(*keys, "_bucket").orderBy(ts, *order)
          .rowsBetween(Window.unboundedPreceding, 0))
     ev = ev.withColumn("_start_here", F.max("_open").over(w))
+    # The event-level rows feed both the per-bucket summary and the final join; a reliable
+    # checkpoint in the shared folder computes the deduplication and windows once.
+    shared_dir(ev.sparkSession)
+    ev = ev.checkpoint(eager=True)
     last_open = ev.groupBy(*keys, "_bucket").agg(F.max("_open").alias("_last_open"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_open.select(*keys, "_bucket", F.last("_last_open", ignorenulls=True).over(wb).alias("_carry"))

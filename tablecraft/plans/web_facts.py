@@ -168,21 +168,25 @@ def host_daily_hits_from_reduced(spark: SparkSession, tables_dir: str) -> DataFr
         F.coalesce("active_hosts", F.lit(0)).cast("long").alias("active_hosts"))
 
 
-def events_with_user_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_with_user_snapshot(spark: SparkSession, tables_dir: str, hot_keys: int = 64,
+                              salts: int = 32) -> DataFrame:
     """Each signed-in event with its user's activity history as of the previous day.
 
     The history as of ``e - 1`` is summarised per (user, active date) with a window over the
-    user's active dates (bounded by the span), then joined on (user, date), which spreads a
-    busy user over its days.
+    user's active dates (bounded by the span), then joined on (user, date).  The busiest
+    user-days are salted so that no single user-day lands in one task; the result equals
+    the plain join.
     """
     rows = signed_in_rows(spark, tables_dir)
-    days = active_days(rows, ["user_id"])
+    per_day = rows.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("user_id").orderBy("date")
-    hist = days.select("user_id", "date", (F.row_number().over(w) - 1).cast("int").alias("prior_active_days"),
-                       F.lag("date").over(w).alias("last_active_before"))
-    return rows.join(hist, ["user_id", "date"], "left").select(
-        "user_id", "event_time", "url", F.coalesce("prior_active_days", F.lit(0)).alias("prior_active_days"),
-        "last_active_before")
+    hist = per_day.select("user_id", "date", (F.row_number().over(w) - 1).cast("int").alias("prior_active_days"),
+                          F.lag("date").over(w).alias("last_active_before"))
+    hot = heaviest_keys(per_day, ["user_id", "date"], "n", hot_keys)
+    joined = salted_join(rows.select("user_id", "date", "event_time", "url"), hist, ["user_id", "date"], "left",
+                         hot, salts)
+    return joined.select("user_id", "event_time", "url",
+                         F.coalesce("prior_active_days", F.lit(0)).alias("prior_active_days"), "last_active_before")
 
 
 def events_with_user_first_seen(spark: SparkSession, tables_dir: str, hot_keys: int = 64,
