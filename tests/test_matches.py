@@ -37,3 +37,32 @@ def test_star_join_broadcasts_lookups(spark, small):
         m.match_star_join(spark, small).explain()
     plan = buf.getvalue()
     assert "BroadcastHashJoin" in plan
+
+
+def test_bucketed_join_has_no_exchange(spark, small, tmp_path):
+    import contextlib
+    import io
+
+    from tablecraft.sources import read_table
+    from tablecraft.sources.sinks import write_bucketed
+
+    names = {}
+    frames = {
+        "match_details": m.match_details(spark, small).select("match_id", "player_gamertag", "player_total_kills"),
+        "matches": read_table(spark, small, "matches").select("match_id", "mapid"),
+        "medals_matches_players": read_table(spark, small, "medals_matches_players").select(
+            "match_id", "player_gamertag", "medal_id"),
+    }
+    for name, df in frames.items():
+        names[name] = f"test_bucketed_{name}"
+        write_bucketed(df, names[name], str(tmp_path / name), m.BUCKETS, "match_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with m._partial_key_copartitioning(spark):
+            buf = io.StringIO()
+            with contextlib.redirect_stdout(buf):
+                m.bucketed_join_plan(spark, names).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = buf.getvalue()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
