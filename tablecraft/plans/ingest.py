@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablecraft.functions.web import parse_payload, payload_amount, payload_field, payload_is_object, utc_date
 from tablecraft.operators.dedup import dedup_redeliveries, distinct_events
-from tablecraft.plans.web_common import AS_OF, SPAN_START, devices, raw_events
+from tablecraft.plans.web_common import AS_OF, devices, raw_events
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources.schemas import WEB_EVENTS
 from tablecraft.sources.sinks import overwrite_partitions, write_parquet
@@ -218,9 +218,6 @@ def event_retention_purge(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return spark.table(table).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def in_span(date_col: str = "date") -> F.Column:
-    return F.col(date_col).between(F.lit(SPAN_START), F.lit(AS_OF))
-
 
 # DuckDB statements computing the same results independently, over the source tables
 # registered as views under their own names.

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.functions.numbers import safe_ratio
-from tablecraft.functions.web import http_page, parse_payload, payload_amount, payload_field, url_path, utc_date
+from tablecraft.functions.web import http_page, parse_payload, payload_amount, payload_field, url_path
 from tablecraft.operators.cumulate import active_days
 from tablecraft.operators.dedup import dedup_by_key
 from tablecraft.operators.dimension import period_spine

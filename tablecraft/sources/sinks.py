@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -84,7 +84,3 @@ def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     """
     out = df.coalesce(partitions) if partitions else df
     out.write.mode(mode).jdbc(url, table, properties=properties or {})
-
-
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -37,7 +37,7 @@ def test_daily_steps_equal_backfill(spark, small):
         assert stepped.exceptAll(want).count() == 0 and want.exceptAll(stepped).count() == 0
 
 
-def test_reference_examples(spark):
+def test_oldest_first_append_example(spark):
     # Made-up user: active 2023-01-30, one event on 2023-01-31 -> both dates, oldest first.
     prev = spark.createDataFrame([(444502572952128450, [dt.date(2023, 1, 30)])], "user_id long, dates_active array<date>")
     today = spark.createDataFrame([(444502572952128450,)], "user_id long")
