@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.operators.quality import check_rows
+from tablecraft.operators.quantiles import exact_percentiles
 from tablecraft.operators.sessions import session_rows
 from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS, devices, events, with_device_attrs
-from tablecraft.runtime import new_run_dir
+from tablecraft.runtime import new_run_dir, shared_dir
 from tablecraft.sources.sinks import write_clustered, write_parquet
 
 GAP_SECONDS = 300
@@ -83,14 +84,23 @@ def user_engagement_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_duration_by_device_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session duration distribution (count, mean, median, 90th percentile) per device type."""
+    """Session duration distribution (count, mean, median, 90th percentile) per device type.
+
+    Device types are few and their sessions many, so the percentiles come from the
+    distributed exact-percentile operator rather than a per-group buffer of all durations.
+    """
     ev = events(spark, tables_dir).where(F.col("device_id").isNotNull()).select("device_id", "event_time")
     sess = session_rows(ev, ["device_id"], "event_time", GAP_SECONDS, url=None)
     sess = sess.withColumn("seconds", (F.unix_micros("last_event") - F.unix_micros("session_start")) / 1e6)
-    typed = with_device_attrs(sess, devices(spark, tables_dir), ["device_type"])
-    return typed.groupBy("device_type").agg(
-        F.count(F.lit(1)).alias("sessions"), F.avg("seconds").alias("mean_seconds"),
-        F.percentile("seconds", 0.5).alias("p50_seconds"), F.percentile("seconds", 0.9).alias("p90_seconds"))
+    typed = with_device_attrs(sess, devices(spark, tables_dir), ["device_type"]).select("device_type", "seconds")
+    shared_dir(spark)
+    typed = typed.checkpoint(eager=True)
+    summary = typed.groupBy("device_type").agg(F.count(F.lit(1)).alias("sessions"),
+                                               F.avg("seconds").alias("mean_seconds"))
+    pct = exact_percentiles(typed, ["device_type"], "seconds", [0.5, 0.9])
+    return summary.join(pct, "device_type").select(
+        "device_type", "sessions", "mean_seconds", F.col("p50").alias("p50_seconds"),
+        F.col("p90").alias("p90_seconds"))
 
 
 def sessions_audit_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
