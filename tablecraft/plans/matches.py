@@ -1,7 +1,7 @@
 """Match-telemetry jobs: source loads, the five-table star join, leaderboards and file layouts.
 
-``maps`` and ``medals`` are fixed-size lookup tables (dozens to a few hundred rows), so
-they are broadcast; the three fact tables are joined on ``match_id``.
+``maps`` and ``medals`` are small lookup tables; they are broadcast after a bounded row
+check, and the three fact tables are joined on ``match_id``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablecraft.functions.numbers import safe_ratio
 from tablecraft.operators.dedup import dedup_by_key
+from tablecraft.operators.skew import bounded_broadcast
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
 from tablecraft.sources.schemas import KEYS
@@ -26,8 +27,8 @@ BUCKETS = 16
 
 
 def lookup(df: DataFrame) -> DataFrame:
-    """Mark a fixed-size lookup table for broadcast."""
-    return F.broadcast(df)
+    """Broadcast a lookup table after checking that it is small."""
+    return bounded_broadcast(df)
 
 
 def match_details(spark: SparkSession, tables_dir: str) -> DataFrame:

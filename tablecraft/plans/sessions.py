@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tablecraft.operators.quality import check_rows
 from tablecraft.operators.quantiles import exact_percentiles
 from tablecraft.operators.sessions import session_rows
-from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS, devices, events, with_device_attrs
+from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS, device_lookup, events, with_device_attrs
 from tablecraft.runtime import new_run_dir, shared_dir
 from tablecraft.sources.sinks import write_clustered, write_parquet
 
@@ -92,7 +92,8 @@ def session_duration_by_device_type(spark: SparkSession, tables_dir: str) -> Dat
     ev = events(spark, tables_dir).where(F.col("device_id").isNotNull()).select("device_id", "event_time")
     sess = session_rows(ev, ["device_id"], "event_time", GAP_SECONDS, url=None)
     sess = sess.withColumn("seconds", (F.unix_micros("last_event") - F.unix_micros("session_start")) / 1e6)
-    typed = with_device_attrs(sess, devices(spark, tables_dir), ["device_type"]).select("device_type", "seconds")
+    lookup = device_lookup(spark, tables_dir, ["device_type"])
+    typed = with_device_attrs(sess, lookup, ["device_type"]).select("device_type", "seconds")
     shared_dir(spark)
     typed = typed.checkpoint(eager=True)
     summary = typed.groupBy("device_type").agg(F.count(F.lit(1)).alias("sessions"),

@@ -17,7 +17,7 @@ from tablecraft.operators.skew import heaviest_keys, salted_join
 from tablecraft.plans.basketball import box_rows
 from tablecraft.plans.quality_checks import SQL_PATH
 from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS,
-                                         SQL_SIGNED_IN, UNKNOWN, calendar, devices, events, raw_events,
+                                         SQL_SIGNED_IN, UNKNOWN, calendar, device_lookup, events, raw_events,
                                          signed_in_rows, with_device_attrs)
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
@@ -146,8 +146,8 @@ def host_traffic_period_change(spark: SparkSession, tables_dir: str) -> DataFram
 
 def browser_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly share of events per browser type and its change from the previous month."""
-    ev = with_device_attrs(events(spark, tables_dir).select("device_id", "date"), devices(spark, tables_dir),
-                           ["browser_type"])
+    ev = with_device_attrs(events(spark, tables_dir).select("device_id", "date"),
+                           device_lookup(spark, tables_dir, ["browser_type"]), ["browser_type"])
     per = ev.groupBy(F.trunc("date", "month").alias("month"), "browser_type").agg(F.count(F.lit(1)).alias("events"))
     totals = per.groupBy("month").agg(F.sum("events").alias("_total"))
     share = per.join(totals, "month").withColumn("share", F.col("events") / F.col("_total")).drop("_total")
@@ -209,7 +209,8 @@ def traffic_dashboard_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits and users for every subset of (host, device type, browser type)."""
     ev = with_device_attrs(events(spark, tables_dir).select("device_id", "host", "user_id"),
-                           devices(spark, tables_dir), ["device_type", "browser_type"])
+                           device_lookup(spark, tables_dir, ["device_type", "browser_type"]),
+                           ["device_type", "browser_type"])
     return ev.cube("host", "device_type", "browser_type").agg(
         F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("hits"),
         F.countDistinct("user_id").alias("users")).select(

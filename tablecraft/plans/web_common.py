@@ -38,16 +38,26 @@ def devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_by_key(read_table(spark, tables_dir, "devices"), ["device_id"])
 
 
-def with_device_attrs(df: DataFrame, devs: DataFrame, attrs: list[str], default: str | None = UNKNOWN) -> DataFrame:
-    """Attach device attributes; a NULL or unknown device, or a NULL attribute, gives ``default``.
+def device_lookup(spark: SparkSession, tables_dir: str, attrs: list[str], max_rows: int = 200_000) -> DataFrame:
+    """Device id with ``attrs``, one row per device, marked for broadcast when the table is small.
 
-    The lookup grows with the data, so the join strategy is left to the planner: it
-    broadcasts the lookup when its estimated size is under the broadcast threshold and
-    otherwise shuffles both sides, with adaptive execution splitting skewed partitions.
+    The size check reads at most ``max_rows + 1`` raw rows (raw rows bound the distinct
+    devices), so it never runs the deduplication.  Beyond the bound the planner chooses the
+    join: a shuffle join, with adaptive execution splitting skewed partitions such as the
+    events without a device.
     """
-    looked = df.join(devs.select("device_id", *attrs), "device_id", "left")
-    for a in attrs:
-        looked = looked.withColumn(a, F.coalesce(F.col(a), F.lit(default)) if default is not None else F.col(a))
+    raw = read_table(spark, tables_dir, "devices")
+    look = dedup_by_key(raw, ["device_id"]).select("device_id", *attrs)
+    return F.broadcast(look) if raw.limit(max_rows + 1).count() <= max_rows else look
+
+
+def with_device_attrs(df: DataFrame, lookup: DataFrame, attrs: list[str], default: str | None = UNKNOWN) -> DataFrame:
+    """Attach device attributes from ``lookup``; a NULL or unknown device, or a NULL attribute,
+    gives ``default``."""
+    looked = df.join(lookup, "device_id", "left")
+    if default is not None:
+        for a in attrs:
+            looked = looked.withColumn(a, F.coalesce(F.col(a), F.lit(default)))
     return looked
 
 

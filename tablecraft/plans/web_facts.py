@@ -16,7 +16,7 @@ from tablecraft.operators.cumulate import (active_days, as_date, datelist_backfi
                                            monthly_slots_step, run_datelist_day)
 from tablecraft.operators.skew import heaviest_keys, salted_join
 from tablecraft.plans.web_common import (AS_OF, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, SQL_SIGNED_IN,
-                                         calendar, devices, events, raw_events, signed_in_rows,
+                                         calendar, device_lookup, events, raw_events, signed_in_rows,
                                          with_device_attrs)
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources.sinks import overwrite_partitions
@@ -37,7 +37,7 @@ def _datelist_table(spark: SparkSession, job: str, days: DataFrame, keys: list[s
 def user_browser_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (user, browser type, date) activity of signed-in users."""
     rows = signed_in_rows(spark, tables_dir).select("user_id", "device_id", "date")
-    rows = with_device_attrs(rows, devices(spark, tables_dir), ["browser_type"])
+    rows = with_device_attrs(rows, device_lookup(spark, tables_dir, ["browser_type"]), ["browser_type"])
     return active_days(rows, ["user_id", "browser_type"])
 
 
