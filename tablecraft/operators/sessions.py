@@ -23,6 +23,14 @@ def _micros(c: Column) -> Column:
     return F.unix_micros(c)
 
 
+def _join_summary(ev: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a per-(key, bucket) summary to the events; NULL key parts match each other."""
+    s = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_bucket").alias("_s_bucket"),
+                       *[c for c in summary.columns if c not in (*keys, "_bucket")])
+    on = [ev[k].eqNullSafe(s[f"_s_{k}"]) for k in keys] + [ev["_bucket"] == s["_s_bucket"]]
+    return ev.join(s, on, "inner").drop(*[f"_s_{k}" for k in keys], "_s_bucket")
+
+
 def previous_time(events: DataFrame, keys: Sequence[str], ts: str, bucket_seconds: int,
                   order: Sequence[str] = ()) -> DataFrame:
     """Add ``_prev``: the time of the key's previous event in (``ts``, ``order``) order.
@@ -36,7 +44,7 @@ def previous_time(events: DataFrame, keys: Sequence[str], ts: str, bucket_second
     summary = ev.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bucket_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.select(*keys, "_bucket", F.lag("_bucket_last").over(wb).alias("_before_bucket"))
-    ev = ev.join(summary, [*keys, "_bucket"], "inner")
+    ev = _join_summary(ev, summary, keys)
     w = Window.partitionBy(*keys, "_bucket").orderBy(ts, *order)
     inner = F.lag(ts).over(w)
     return ev.withColumn("_prev", F.when(inner.isNull(), F.col("_before_bucket")).otherwise(inner)) \
@@ -65,7 +73,7 @@ def assign_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds
     last_open = ev.groupBy(*keys, "_bucket").agg(F.max("_open").alias("_last_open"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_open.select(*keys, "_bucket", F.last("_last_open", ignorenulls=True).over(wb).alias("_carry"))
-    ev = ev.join(carry, [*keys, "_bucket"], "inner")
+    ev = _join_summary(ev, carry, keys)
     return (ev.withColumn("session_start", F.coalesce("_start_here", "_carry"))
               .drop("_bucket", "_prev", "_open", "_start_here", "_carry"))
 

@@ -53,3 +53,10 @@ def test_sessions_clustered_read_prunes_hosts(spark, small):
     one = df.where(F.col("host") == "www.learnhub.example")
     files = {r[0] for r in one.select(F.input_file_name()).distinct().collect()}
     assert files and all("host=www.learnhub.example" in f for f in files)
+
+
+def test_null_keys_form_their_own_sessions(spark):
+    rows = [(None, "h", _ts(0, 0), "u1"), (None, "h", _ts(0, 3), "u2"), ("a", "h", _ts(0, 1), "u3")]
+    df = spark.createDataFrame(rows, "ip string, host string, event_time timestamp, url string")
+    out = sorted((r.ip or "", r.event_count) for r in session_rows(df, ["ip", "host"], "event_time", 300).collect())
+    assert out == [("", 2), ("a", 1)]
