@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablecraft.functions.web import parse_payload, payload_amount, payload_field, payload_is_object, utc_date
 from tablecraft.operators.dedup import dedup_redeliveries, distinct_events
 from tablecraft.plans.web_common import AS_OF, devices, raw_events
-from tablecraft.runtime import new_run_dir
+from tablecraft.runtime import new_run_dir, work_database
 from tablecraft.sources.schemas import WEB_EVENTS
 from tablecraft.sources.sinks import overwrite_partitions, write_parquet
 
@@ -206,7 +206,7 @@ def event_retention_purge(spark: SparkSession, tables_dir: str, as_of: dt.date =
     Dropping a partition of a managed table deletes its folder; retained partitions keep
     their files.  Only partition names (one per day) are listed on the driver.
     """
-    table = "event_retention_" + new_run_dir(spark, "retention").rsplit("/", 1)[-1]
+    table = f"{work_database(spark)}.event_retention_" + new_run_dir(spark, "retention").rsplit("/", 1)[-1]
     rows = raw_events(spark, tables_dir).where(F.col("event_time").isNotNull()).withColumn("event_date", utc_date())
     rows.write.partitionBy("event_date").format("parquet").saveAsTable(table)
     oldest = as_of - dt.timedelta(days=days - 1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablecraft.functions.numbers import safe_ratio
 from tablecraft.operators.dedup import dedup_by_key
 from tablecraft.operators.skew import bounded_broadcast
-from tablecraft.runtime import new_run_dir
+from tablecraft.runtime import new_run_dir, work_database
 from tablecraft.sources import read_table
 from tablecraft.sources.schemas import KEYS
 from tablecraft.sources.sinks import write_bucketed, write_parquet, write_sorted
@@ -187,7 +187,7 @@ def bucketed_match_join(spark: SparkSession, tables_dir: str) -> DataFrame:
             "match_id", "player_gamertag", "medal_id", "count"),
     }
     for name, df in sources.items():
-        names[name] = f"bucketed_{name}_{tag}"
+        names[name] = f"{work_database(spark)}.bucketed_{name}_{tag}"
         write_bucketed(df, names[name], f"{root}/{name}", BUCKETS, "match_id")
     with _partial_key_copartitioning(spark):
         d = spark.table(names["match_details"])

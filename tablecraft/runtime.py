@@ -46,3 +46,17 @@ def _is_run_subdir(path: str) -> bool:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tablecraft/{job}/{uuid.uuid4().hex}"
+
+
+WORK_DATABASE = "tablecraft_work"
+
+
+def work_database(spark: SparkSession) -> str:
+    """A catalog database stored in the shared folder, for the jobs' managed tables.
+
+    Managed tables are what partition drops delete from storage; keeping their database in
+    the shared folder keeps their files next to the other job tables.
+    """
+    location = f"{shared_dir(spark)}/tablecraft/warehouse"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")
+    return WORK_DATABASE

@@ -59,3 +59,18 @@ def test_reload_leaves_other_partitions_untouched(spark, small):
     g.load_events(spark, small, f"{root}/e", f"{root}/q", dt.date(2023, 3, 15))
     after = files()
     assert {f for f in before if "2023-03-15" not in f} == {f for f in after if "2023-03-15" not in f}
+
+
+def test_retention_deletes_old_partition_folders(spark, small):
+    import os
+    from urllib.parse import urlparse
+
+    g.event_retention_purge(spark, small)
+    tables = [r.tableName for r in spark.sql("SHOW TABLES IN tablecraft_work").collect()
+              if r.tableName.startswith("event_retention_")]
+    assert tables
+    for t in tables:
+        loc = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED tablecraft_work.{t}").collect()
+               if r.col_name == "Location"][0]
+        folders = [f for f in os.listdir(urlparse(loc).path) if f.startswith("event_date=")]
+        assert folders and min(folders) >= "event_date=2023-03-02"
