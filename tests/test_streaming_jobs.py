@@ -33,7 +33,8 @@ def test_count_windows_close_on_size_and_time(spark, tmp_path):
     rows = [_event(5, 0, 1, url=f"https://h/{i:02d}", second=i) for i in range(11)]  # 11 events within a minute
     rows += [_event(5, 45, 46)]                                                       # 45 minutes later
     rows += [_event(5, 45, 46)]                                                       # an exact repeat
-    flush = [_event(None, 60 * 24 * 30, 60 * 24 * 30)]                                # made-up late event
+    # Made-up later events: the first closes every window, the second makes the first final.
+    flush = [_event(None, 60 * 24 * 30, 60 * 24 * 30), _event(None, 60 * 24 * 60, 60 * 24 * 60)]
     out = _run(spark, tmp_path, [rows, flush], jobs.user_count_windows_stream)
     got = sorted((r.window_start, r.event_count) for r in out.collect())
     assert got == [(T0, 10), (T0 + dt.timedelta(seconds=10), 1), (T0 + dt.timedelta(minutes=45), 1)]
