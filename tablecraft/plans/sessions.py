@@ -13,7 +13,7 @@ from tablecraft.operators.quantiles import exact_percentiles
 from tablecraft.operators.sessions import session_rows
 from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS, device_lookup, events, with_device_attrs
 from tablecraft.runtime import new_run_dir, shared_dir
-from tablecraft.sources.sinks import write_clustered, write_parquet
+from tablecraft.sources.sinks import export_jdbc, write_clustered, write_parquet
 
 GAP_SECONDS = 300
 SESSION_COLUMNS = ("ip", "host", "session_start", "session_end", "event_count", "url_list")
@@ -104,6 +104,19 @@ def session_duration_by_device_type(spark: SparkSession, tables_dir: str) -> Dat
         F.col("p90").alias("p90_seconds"))
 
 
+def sessions_database_export(spark: SparkSession, tables_dir: str, url: str, table: str,
+                             properties: dict[str, str] | None = None, connections: int = 8) -> None:
+    """Append finished sessions to a relational table over JDBC, in host order.
+
+    Rows are range-partitioned and sorted by host, so each connection inserts a contiguous
+    run of hosts and an index on host (created by the database owner) is filled in order.
+    ``connections`` bounds the concurrent inserts the database sees.
+    """
+    ordered = sessions(spark, tables_dir).repartitionByRange(connections, "host").sortWithinPartitions(
+        "host", "ip", "session_start")
+    export_jdbc(ordered, url, table, properties, mode="append")
+
+
 def sessions_audit_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write sessions to staging, audit them, and publish to production only if every check passes."""
     root = new_run_dir(spark, "sessions_publish")
