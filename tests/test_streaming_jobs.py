@@ -38,3 +38,18 @@ def test_count_windows_close_on_size_and_time(spark, tmp_path):
     out = _run(spark, tmp_path, [rows, flush], jobs.user_count_windows_stream)
     got = sorted((r.window_start, r.event_count) for r in out.collect())
     assert got == [(T0, 10), (T0 + dt.timedelta(seconds=10), 1), (T0 + dt.timedelta(minutes=45), 1)]
+
+
+def test_continuous_run_processes_available_files(spark, tmp_path):
+    live = tmp_path / "live"
+    spark.createDataFrame([_event(1, 0, 0), _event(2, 1, 1)], WEB_EVENTS).write.parquet(str(live / "chunk_000"))
+    devices = spark.createDataFrame([(1, "Chrome", "Linux", "Desktop")],
+                                    "device_id long, browser_type string, os_type string, device_type string")
+    q = jobs.enrich_stream(jobs.click_stream(spark, str(live)), devices, str(tmp_path / "sink"), str(tmp_path / "ckpt"),
+                           continuous=True)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = spark.read.parquet(str(tmp_path / "sink")).collect()
+    assert len(rows) == 2 and {r.device_type for r in rows} == {"Desktop"}
