@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablecraft.runtime import shared_dir
 
+# Default bucket length: at least every gap used here (five minutes), and short enough that a
+# key holding a large share of the rows is spread over many tasks.
+BUCKET_SECONDS = 900
+
 
 def _micros(c: Column) -> Column:
     return F.unix_micros(c)
@@ -52,7 +56,7 @@ def previous_time(events: DataFrame, keys: Sequence[str], ts: str, bucket_second
 
 
 def assign_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
-                    bucket_seconds: int = 3600, order: Sequence[str] = ()) -> DataFrame:
+                    bucket_seconds: int = BUCKET_SECONDS, order: Sequence[str] = ()) -> DataFrame:
     """Add ``session_start`` to each event: a new session opens after more than ``gap_seconds`` idle.
 
     Two events exactly ``gap_seconds`` apart stay in one session.
@@ -79,7 +83,7 @@ def assign_sessions(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds
 
 
 def session_rows(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
-                 url: str | None = "url", bucket_seconds: int = 3600) -> DataFrame:
+                 url: str | None = "url", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per session: keys, start, end (last event plus the gap), event count, URL list.
 
     The URL list is in event order, ties broken by URL, joined with ','.

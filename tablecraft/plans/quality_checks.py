@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tablecraft.functions.numbers import safe_ratio
 from tablecraft.functions.web import host_key, parse_payload, payload_field, url_path, utc_date
 from tablecraft.operators.quality import key_audit, null_rate, rate_checks
-from tablecraft.operators.sessions import previous_time
+from tablecraft.operators.sessions import BUCKET_SECONDS, previous_time
 from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, calendar,
                                          devices, events, raw_events)
 from tablecraft.sources import read_table
@@ -83,11 +83,11 @@ def event_day_completeness_check(spark: SparkSession, tables_dir: str) -> DataFr
 def event_near_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, share of a user's repeat hits on one URL within five minutes of the previous hit.
 
-    The previous hit comes from windows over (user, url, hour) plus a per-hour summary, so a
-    busy user-URL pair is not sorted in one task.
+    The previous hit comes from windows over (user, url, 15-minute bucket) plus a per-bucket
+    summary, so a busy user-URL pair is not sorted in one task.
     """
     ev = events(spark, tables_dir).where(F.col("user_id").isNotNull()).select("user_id", "url", "event_time", "date")
-    prev = previous_time(ev, ["user_id", "url"], "event_time", 3600)
+    prev = previous_time(ev, ["user_id", "url"], "event_time", BUCKET_SECONDS)
     gap = F.unix_micros("event_time") - F.unix_micros("_prev")
     near = F.col("_prev").isNotNull() & (gap > 0) & (gap <= NEAR_DUPLICATE_SECONDS * 1_000_000)
     per = prev.groupBy("date").agg(F.count(F.lit(1)).alias("events"), F.count_if(near).alias("near_duplicates"))
@@ -172,7 +172,7 @@ def user_count_additivity_check(spark: SparkSession, tables_dir: str) -> DataFra
 def automated_traffic_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (ip, host): robot agents, exact five-minute cadence gaps and heartbeat calls."""
     ev = events(spark, tables_dir).select("ip", "host", "event_time", "url", "user_agent")
-    prev = previous_time(ev, ["ip", "host"], "event_time", 3600)
+    prev = previous_time(ev, ["ip", "host"], "event_time", BUCKET_SECONDS)
     cadence = (F.unix_micros("event_time") - F.unix_micros("_prev")) == CADENCE_SECONDS * 1_000_000
     bot = F.lower(F.coalesce("user_agent", F.lit(""))).rlike("|".join(w.replace("-", r"\-") for w in BOT_AGENT_WORDS))
     agg = prev.groupBy("ip", "host").agg(
