@@ -68,8 +68,10 @@ def cumulate_step(prev: DataFrame, creds: DataFrame, year: int) -> DataFrame:
     Active actors append this year's films and are reclassified from this year's ratings;
     idle actors keep their films and class with ``is_active`` false.  The yearly aggregate
     runs before the full join, so only one row per active actor meets the previous table.
+    ``creds`` may be the raw credits: copies share their year, so filtering the year before
+    deduplicating keeps the step's read to one year.
     """
-    this = yearly_credits(creds.where(F.col("year") == year)).alias("t")
+    this = yearly_credits(credits(creds.where(F.col("year") == year))).alias("t")
     p = prev.alias("p")
     joined = p.join(this, F.col("p.actorid") == F.col("t.actorid"), "full")
     active = F.col("t.actorid").isNotNull()
@@ -90,14 +92,15 @@ def build_snapshot_table(spark: SparkSession, tables_dir: str, last_year: int =
     Years before ``last_year`` come from the one-pass backfill; ``last_year`` itself is a
     daily-style step from the stored previous partition, the way the table is maintained.
     """
-    creds = credits(read_table(spark, tables_dir, "actor_films"))
+    raw = read_table(spark, tables_dir, "actor_films")
     path = new_run_dir(spark, "actors") + "/actors"
-    overwrite_partitions(cumulate_backfill(creds, last_year - 1), path, ["current_year"])
-    advance_snapshot(spark, path, creds, last_year)
+    overwrite_partitions(cumulate_backfill(credits(raw), last_year - 1), path, ["current_year"])
+    advance_snapshot(spark, path, raw, last_year)
     return path
 
 
 def advance_snapshot(spark: SparkSession, path: str, creds: DataFrame, year: int) -> None:
+    # ``creds`` may be raw or deduplicated credits; the step deduplicates the one year it reads.
     """Rewrite the ``year`` partition from the stored ``year - 1`` partition; reruns replace it."""
     prev = spark.read.parquet(path).where(F.col("current_year") == year - 1)
     overwrite_partitions(cumulate_step(prev, creds, year), path, ["current_year"])

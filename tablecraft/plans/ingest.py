@@ -171,6 +171,14 @@ def hourly_dedup(raw: DataFrame) -> DataFrame:
     return ev.groupBy("arrival_hour", *values).agg(F.min("received_at").alias("received_at"))
 
 
+def load_arrival_hour(raw: DataFrame, path: str, hour: dt.datetime) -> None:
+    """Hourly job: deduplicate one hour of arrivals and replace only that hour's partition."""
+    start = hour.replace(minute=0, second=0, microsecond=0)
+    rows = raw.where((F.col("received_at") >= F.lit(start))
+                     & (F.col("received_at") < F.lit(start + dt.timedelta(hours=1))))
+    overwrite_partitions(hourly_dedup(rows), path, ["arrival_hour"])
+
+
 def merge_hours(hours: DataFrame) -> DataFrame:
     """Merge hourly partitions into event-date partitions, keeping each event's earliest arrival."""
     return dedup_redeliveries(hours.drop("arrival_hour").select(*SOURCE_COLUMNS)).withColumn("event_date", utc_date())

@@ -74,3 +74,19 @@ def test_retention_deletes_old_partition_folders(spark, small):
                if r.col_name == "Location"][0]
         folders = [f for f in os.listdir(urlparse(loc).path) if f.startswith("event_date=")]
         assert folders and min(folders) >= "event_date=2023-03-02"
+
+
+def test_rerunning_an_arrival_hour_changes_nothing(spark, small):
+    import datetime as dt
+    from tablecraft.runtime import new_run_dir
+
+    raw = g.raw_events(spark, small)
+    path = new_run_dir(spark, "hour_rerun") + "/hours"
+    hour = dt.datetime(2023, 2, 14, 10)
+    g.load_arrival_hour(raw, path, hour)
+    once = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    g.load_arrival_hour(raw, path, hour)
+    twice = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    assert once == twice and once
+    assert {r.arrival_hour for r in spark.read.parquet(path).select("arrival_hour").distinct().collect()} == {
+        "2023-02-14-10"}
