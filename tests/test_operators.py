@@ -83,3 +83,26 @@ def test_transition_and_streak_examples(spark, tmp_path):
     spark.createDataFrame(details, GAME_DETAILS).write.parquet(str(tmp_path / "game_details.parquet"))
     runs = sorted(r.streak_length for r in b.longest_scoring_streaks(spark, str(tmp_path)).collect())
     assert runs == [1, 2]
+
+
+def test_bounded_broadcast_only_below_its_bound(spark):
+    import contextlib
+    import io
+
+    from tablecraft.operators.skew import bounded_broadcast
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(10).withColumnRenamed("id", "k")
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(dim, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(dim, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
