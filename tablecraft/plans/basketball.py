@@ -160,7 +160,12 @@ def game_details_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- graph
 
 def player_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Player and team vertices with properties from each vertex's latest box-score row."""
+    """Player and team vertices with properties from each vertex's latest box-score row.
+
+    The latest row is the one with the latest game date, then the largest game id; a team has
+    one row per player in that game, and among those the largest (abbreviation, city) is
+    taken, so the choice does not depend on row order.
+    """
     games = read_table(spark, tables_dir, "games").select("game_id", "game_date_est")
     rows = read_table(spark, tables_dir, "game_details").join(games, "game_id")
     latest = F.struct("game_date_est", "game_id")
