@@ -60,3 +60,21 @@ def test_null_keys_form_their_own_sessions(spark):
     df = spark.createDataFrame(rows, "ip string, host string, event_time timestamp, url string")
     out = sorted((r.ip or "", r.event_count) for r in session_rows(df, ["ip", "host"], "event_time", 300).collect())
     assert out == [("", 2), ("a", 1)]
+
+
+def test_database_export_writes_host_ordered_sessions(spark, small, monkeypatch):
+    captured = {}
+
+    def fake_export(df, url, table, properties=None, mode="append", partitions=None):
+        captured.update(df=df, url=url, table=table, mode=mode)
+
+    monkeypatch.setattr(s, "export_jdbc", fake_export)
+    s.sessions_database_export(spark, small, "jdbc:example://sessions", "sessionized_events", connections=4)
+    df = captured["df"]
+    assert captured["table"] == "sessionized_events" and captured["mode"] == "append"
+    assert df.rdd.getNumPartitions() <= 4
+    per_part = df.rdd.mapPartitions(lambda rows: [[r.host for r in rows]]).collect()
+    assert all(p == sorted(p) for p in per_part)
+    non_empty = [p for p in per_part if p]
+    assert all(a[-1] <= b[0] for a, b in zip(non_empty, non_empty[1:]))
+    assert df.count() == s.sessions(spark, small).count()
