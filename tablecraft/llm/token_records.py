@@ -15,6 +15,7 @@ records of their own, ordered by text; an empty table gives an empty index.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -35,6 +36,8 @@ HEADER, FOOTER = 12, 4
 CACHED_WORDS = 1_000_000
 #: Bytes that one vectorized checksum step takes from each record.
 LANE = 256
+#: White space next to white space, or the character that marks cuts.
+_TIED = re.compile(r"\s\s|\0")
 
 
 @lru_cache(maxsize=1)
@@ -80,33 +83,51 @@ def masked_checksums(records: list[bytes]) -> np.ndarray:
     return ((total >> 15) | (total << 17)) + np.uint32(0xA282EAD8)
 
 
-class WordEncoder(dict):
-    """Ids of a space and the word after it, for byte-level tokenizers, which never join two words."""
+class WordEncoder:
+    """Encodes texts word by word, keeping the ids of the words it has seen.
+
+    Byte-level tokenizers never join characters across a line feed or the space before a word, as
+    long as white space comes one character at a time; other texts are encoded whole.
+    """
 
     def __init__(self, tokenizer_file: str, id_type: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.id_type = id_type
+        self.id_type = np.dtype("<u2" if id_type == "H" else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = '"ByteLevel"' in self.tokenizer.to_str().partition('"pre_tokenizer"')[2].partition("}")[0]
+        self.line_feed = self.encode("\n")
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return array(self.id_type, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """Runs of spaces and special tokens tie words together; such texts are encoded whole."""
-        if not self.by_word or "  " in text or any(s in text for s in self.special):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words in texts of one word a line, and cut the ids at the line feeds."""
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known.clear()
+        new = sorted(words.difference(self.known, "\n"))
+        self.known["\n"] = self.line_feed
+        lines = [new[i:i + 1000] for i in range(0, len(new), 1000)]
+        encoded = self.tokenizer.encode_batch_fast(["\n".join(part) for part in lines], add_special_tokens=False)
+        feed, width = int(np.frombuffer(self.line_feed, self.id_type)[0]), self.id_type.itemsize
+        for part, e in zip(lines, encoded, strict=True):
+            ids = np.array(e.ids, self.id_type)
+            ends = [*(np.flatnonzero(ids == feed) * width).tolist(), len(ids) * width]
+            raw, starts = ids.tobytes(), [0, *(e + width for e in ends[:-1])]
+            self.known.update((w, raw[a:b]) for w, a, b in zip(part, starts, ends, strict=True))
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        apart = [self.by_word and not _TIED.search(t) and not any(s in t for s in self.special) for t in texts]
+        # A space goes with the word after it; a line feed stands alone.
+        split = [t.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if ok else []
+                 for t, ok in zip(texts, apart, strict=True)]
+        self.learn(set().union(*split))
+        get = self.known.__getitem__
+        return [b"".join(map(get, words)) if ok else self.encode(t)
+                for t, words, ok in zip(texts, split, apart, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -135,7 +156,7 @@ def write_records(docs: DataFrame, row_id: str, text: str, folder: str, tokenize
             for batch in batches:
                 for at in range(0, batch.num_rows, 1000):
                     rows = batch.slice(at, 1000)
-                    ids = [encoder.text(t or "") + end for t in rows.column(1).to_pylist()]
+                    ids = [x + end for x in encoder.texts([t or "" for t in rows.column(1).to_pylist()])]
                     lengths = [len(r).to_bytes(8, "little") for r in ids]
                     sums = zip(lengths, masked_checksums(lengths).tolist(), ids, masked_checksums(ids).tolist(), strict=True)
                     out.write(b"".join(x for n, a, r, b in sums for x in (n, a.to_bytes(4, "little"), r, b.to_bytes(4, "little"))))
