@@ -17,14 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-WIDTH, CLASSES = 16, 16
+WIDTH, CLASSES = 16, 8
 #: Words in a window, and how many of them at its start were scored by the window before.
-WINDOW, CONTEXT = 64, 16
+WINDOW, CONTEXT = 32, 8
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
 class Model(NamedTuple):
-    """Per word: query, key and value (row -1: no information) and P(class | word) / P(class)."""
+    """Per word: scaled query, key, value and a one (row -1: no information), P(class | word) / P(class)."""
 
     parts: np.ndarray
     classes: np.ndarray
@@ -42,7 +42,7 @@ def _means(table: np.ndarray, ids: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(table[np.concatenate(ids)], np.cumsum(sizes) - sizes) / sizes[:, None]
 
 
-def train(windows: np.ndarray, ids: list[np.ndarray], frequency: np.ndarray, steps: int = 400, batch: int = 32,
+def train(windows: np.ndarray, ids: list[np.ndarray], frequency: np.ndarray, steps: int = 400, batch: int = 48,
           rate: float = 0.02, seed: int = 0) -> Model:
     """Fit to ``windows`` of ``WINDOW`` + 1 word numbers; -1 marks words outside the model and padding.
 
@@ -97,11 +97,14 @@ def train(windows: np.ndarray, ids: list[np.ndarray], frequency: np.ndarray, ste
     x = _means(weights["table"], ids)
     classes = _softmax(x[:, 3 * d:])
     classes /= (classes * (frequency / frequency.sum())[:, None]).sum(0)
-    return Model(np.vstack([x[:, :3 * d], np.zeros((1, 3 * d))]).astype(np.float32), classes.astype(np.float32),
-                 weights["out"], weights["bias"])
+    q, k, v = (np.vstack([x[:, i * d:(i + 1) * d], np.zeros((1, d))]) for i in range(3))
+    # Exponents stay in range without a test for each pair of words.
+    q, k = (m / np.maximum(1, np.linalg.norm(m, axis=1, keepdims=True) / 10) for m in (q, k))
+    parts = np.concatenate([q * scale, k, v, np.ones((len(v), 1))], 1)
+    return Model(parts.astype(np.float32), classes.astype(np.float32), weights["out"], weights["bias"])
 
 
-def gains(texts: list[np.ndarray], end: int, model: Model, batch: int = 128) -> np.ndarray:
+def gains(texts: list[np.ndarray], end: int, model: Model, batch: int = 256) -> np.ndarray:
     """Per text of word numbers, each ending in ``end``, the sum of log10 P(word | before) / P(word).
 
     Long texts are cut into overlapping windows; each word is scored once, in the window that has
@@ -120,15 +123,13 @@ def gains(texts: list[np.ndarray], end: int, model: Model, batch: int = 128) ->
         rows = words[first[who][:, None] + place]
         following = words[first[who][:, None] + place + 1]
         scored = (place < sizes[who][:, None]) & ((np.arange(WINDOW) >= CONTEXT) | (k == 0)[:, None]) & (following >= 0)
-        q, key, v = np.split(model.parts[rows], 3, -1)
-        a = q @ key.transpose(0, 2, 1)
-        a *= WIDTH**-0.5
-        np.clip(a, -30, 30, a)
+        q, key, v = np.split(model.parts[rows], (WIDTH, 2 * WIDTH), -1)
+        a = q @ np.ascontiguousarray(key.transpose(0, 2, 1))
         np.exp(a, a)
         a *= _CAUSAL
-        o = (a @ v) / a.sum(-1, keepdims=True)
-        i, j = np.nonzero(scored)
-        pi = np.exp(o[i, j] @ model.out + model.bias)
-        better = (pi * model.classes[following[i, j]]).sum(-1) / pi.sum(-1)
+        o = (a @ v)[scored]
+        pi = _softmax(o[:, :-1] / o[:, -1:] @ model.out + model.bias)
+        better = np.einsum("nc,nc->n", pi, model.classes[following[scored]])
+        i = np.nonzero(scored)[0]
         total += np.bincount(who[i], np.log10(better), len(texts))
     return total

@@ -11,6 +11,7 @@ probability one.  Rows of equal id are scored each on its own.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -139,8 +140,9 @@ def score_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         base.alias("base_score"), (base + F.col("gain")).alias("score"))
 
 
-def document_scores(spark: SparkSession, tables_dir: str, tokenizer_file: str) -> DataFrame:
+def document_scores(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Score all documents; one in seven, chosen by a checksum of its id, is held out."""
+    tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return score_texts(docs, tokenizer_file)

@@ -13,6 +13,7 @@ Defined results: a NULL text has NULL pieces, an empty text has none.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -173,8 +174,9 @@ def _lists(rows: list[memoryview | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([*offsets, at], pa.int32()), values)
 
 
-def document_pieces(spark: SparkSession, tables_dir: str, model_file: str) -> DataFrame:
+def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
+    model_file = model_file or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return encode_texts(docs, "text", "pieces", model_file).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "pieces_restored")

@@ -214,8 +214,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return index.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(run, schema)
 
 
-def document_records(spark: SparkSession, tables_dir: str, tokenizer_file: str) -> DataFrame:
+def document_records(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write all documents as token records, read them back and digest the ids."""
+    tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     folder = new_run_dir(spark, "token_records")
     index = write_records(read_table(spark, tables_dir, "documents"), "doc_id", "text", folder, tokenizer_file, end_id=0)
     records = read_records(spark.read.parquet(index), folder)
