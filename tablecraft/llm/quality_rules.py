@@ -60,7 +60,7 @@ def with_statistics(docs: DataFrame, text: str, name: str) -> DataFrame:
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         covered.cast("long").alias("n_repeat_words"))
-    return rows.withColumn(name, counts).drop(w, g, s, p, t)
+    return rows.select(*docs.columns, counts.alias(name))
 
 
 def features(stats: Column) -> dict[str, Column]:
@@ -186,4 +186,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with_statistics(known, "text", "stats").select("doc_id", "stats").write.parquet(path)
     rules = rules_from_labels(docs.sparkSession.read.parquet(path), labels)
     name = fresh_name(docs, "stats")
-    return with_statistics(docs, "text", name).where(verdict(F.col(name), rules)).select(*docs.columns)
+    # Exploding one struct keeps the optimizer from repeating the statistics for each test on them.
+    counted = with_statistics(docs, "text", name).withColumn(name, F.explode(F.array(name)))
+    return counted.where(verdict(F.col(name), rules)).select(*docs.columns)
