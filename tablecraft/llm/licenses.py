@@ -4,7 +4,7 @@ Words that occur once in both the text and the notice are anchors.  The longest
 subsequence of anchors is kept, and the gaps between them are aligned in the same way.  The share of
 the notice's words that find a partner is its coverage.
 
-Only regions dense enough to reach the wanted coverage are aligned: a match of ``coverage`` within
+Only places dense enough to reach the wanted coverage are aligned: a match of ``coverage`` within
 twice the notice's length holds at least that many of its words there.
 
 Defined results: a NULL or empty text has no licenses; each region names the best-covered notice,
@@ -92,18 +92,17 @@ def find_licenses(text: str, notices: dict[str, list[bytes]], coverage: float) -
         if sum(w in present for w in notice) < need:
             continue
         hits = [i for i, w in enumerate(words) if w in own]
-        begin = end = -1
-        regions = []
-        for first, last in zip(hits, hits[need - 1:]):
-            if last - first < 2 * len(notice):
-                if first > end:
-                    regions.append((begin, end))
-                    begin = first
-                end = last
-        for a, b in [*regions, (begin, end)]:
-            pairs = align(words[a:b + 1], notice) if b >= 0 else []
-            if len(pairs) >= need:
-                found.append((-len(pairs) / len(notice), -len(notice), name, a + pairs[0][0], a + pairs[-1][0]))
+        dense = sorted((last - first, first, last) for first, last in zip(hits, hits[need - 1:])
+                       if last - first < 2 * len(notice))
+        # The tightest places first; the words of the notice that may lie around them are aligned too.
+        taken, spare = set(), 2 * (len(notice) - need)
+        for _, first, last in dense:
+            if first not in taken and last not in taken:
+                taken.update(range(first, last + 1))
+                start = max(0, first - spare)
+                pairs = align(words[start:last + spare + 1], notice)
+                if len(pairs) >= need:
+                    found.append((-len(pairs) / len(notice), -len(notice), name, start + pairs[0][0], start + pairs[-1][0]))
     kept: list[dict] = []
     for share, _, name, first, last in sorted(found):
         if all(last < k["first_word"] or first > k["last_word"] for k in kept):
