@@ -12,10 +12,7 @@ _HTTP_PATH = r"^(?i:https?)://[^/?]*([^?]*)"
 
 # Fields read from the JSON payload of a click event; '_malformed' receives the raw text
 # of a payload that is not a JSON object.
-PAYLOAD_SCHEMA = (
-    "struct<country:string,content_type:string,amount:string,currency:string,"
-    "_malformed:string>"
-)
+PAYLOAD_SCHEMA = "struct<country:string,content_type:string,amount:string,currency:string>"
 
 
 def host_key(col: str = "host") -> Column:
@@ -44,13 +41,18 @@ def http_page(col: str) -> Column:
 
 
 def parse_payload(col: str = "payload") -> Column:
-    """Parse a payload once into a struct of its known fields plus a malformed marker."""
-    return F.from_json(F.col(col), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
+    """Parse a payload once into a struct of its known fields; NULL unless it is one JSON object.
+
+    Read as the only element of an array, text after the object makes the whole invalid.
+    """
+    alone = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), f"array<{PAYLOAD_SCHEMA}>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(alone) == 1, F.get(alone, F.lit(0)))
 
 
 def payload_is_object(parsed: Column) -> Column:
     """True when the parsed payload was a JSON object."""
-    return parsed.isNotNull() & parsed["_malformed"].isNull()
+    return parsed.isNotNull()
 
 
 def payload_field(parsed: Column, field: str) -> Column:

@@ -94,8 +94,9 @@ def monthly_slots_step(prev: DataFrame, day_rows: DataFrame, keys: Sequence[str]
                        metrics: Sequence[str]) -> DataFrame:
     """Write one day's values into that day's slot of the month's rows.
 
-    Keys without a row for the month start from a month of zeros; keys idle on the day keep
-    their arrays.  Setting (not adding) the slot makes a rerun of the day change nothing.
+    Keys without a row for the month start from a month of zeros; keys idle on the day get a
+    zero.  Setting (not adding) the slot makes a rerun change nothing and a corrected reload
+    replace what the day held before.
     """
     month = as_date(day.replace(day=1))
     p = prev.where(F.col("month") == month).alias("p")
@@ -104,12 +105,10 @@ def monthly_slots_step(prev: DataFrame, day_rows: DataFrame, keys: Sequence[str]
     slot = day.day - 1
     zeros = F.array_repeat(F.lit(0), days_in_month(month))
     out = [month.alias("month"), *[F.coalesce(F.col(f"p.{k}"), F.col(f"t.{k}")).alias(k) for k in keys]]
-    active = F.col(f"t.{keys[0]}").isNotNull()
     def put_slot(metric: str):
-        return lambda x, i: F.when(i == slot, F.col(f"t.{metric}").cast("int")).otherwise(x)
+        return lambda x, i: F.when(i == slot, F.coalesce(F.col(f"t.{metric}"), F.lit(0)).cast("int")).otherwise(x)
 
     for m in metrics:
         base = F.coalesce(F.col(f"p.{m}_array"), zeros)
-        put = F.transform(base, put_slot(m))
-        out.append(F.when(active, put).otherwise(base).alias(m + "_array"))
+        out.append(F.transform(base, put_slot(m)).alias(m + "_array"))
     return joined.select(*out)

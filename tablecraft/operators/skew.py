@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, functions as F
 def heaviest_keys(counts: DataFrame, keys: Sequence[str], count_col: str, n: int) -> DataFrame:
     """The ``n`` keys with most rows: a table bounded by ``n`` rows, safe to broadcast.
 
-    Planned as a top-k, so each partition forwards only its ``n`` best keys.
+    Planned as a top-k, so each partition forwards only its ``n`` best keys.  Ties are broken by
+    the keys, so the table is the same each time it is computed.
     """
-    return counts.orderBy(F.desc(count_col)).limit(n).select(*keys)
+    return counts.orderBy(F.desc(count_col), *keys).limit(n).select(*keys)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,

@@ -33,7 +33,7 @@ def yearly_credits(creds: DataFrame) -> DataFrame:
     return (creds.groupBy("actorid", "year").agg(
                 F.array_sort(F.collect_list(film)).alias("year_films"),
                 F.avg("rating").alias("avg_rating"),
-                F.min(F.rtrim("actor")).alias("year_actor"))
+                F.min(F.regexp_replace("actor", r"\s+$", "")).alias("year_actor"))
             .withColumn("year_class", classify_tiers(F.col("avg_rating")))
             .drop("avg_rating"))
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablecraft.functions.web import parse_payload, payload_amount, payload_field, payload_is_object, utc_date
 from tablecraft.operators.dedup import dedup_redeliveries, distinct_events
 from tablecraft.plans.web_common import AS_OF, devices, raw_events
 from tablecraft.runtime import new_run_dir, work_database
 from tablecraft.sources.schemas import WEB_EVENTS
-from tablecraft.sources.sinks import overwrite_partitions, write_parquet
+from tablecraft.sources.sinks import overwrite_partitions, replace_partition, write_parquet
 
 SOURCE_COLUMNS = tuple(f.name for f in WEB_EVENTS.fields)
 RELOAD_DAY = dt.date(2023, 3, 15)
@@ -47,7 +47,8 @@ def load_events(spark: SparkSession, tables_dir: str, clean_path: str, quarantin
                 day: dt.date | None = None) -> None:
     """Batch load: clean rows into their event-date partitions, rejected rows into quarantine.
 
-    With ``day`` only that event date is loaded and only its partition is replaced; the
+    With ``day`` only that event date is loaded and only its partitions are replaced, or emptied
+    when the day has no such rows any more (rows without an event time belong to no day); the
     date filter becomes a range on ``event_time`` that prunes Parquet row groups.
     """
     raw = raw_events(spark, tables_dir)
@@ -55,9 +56,13 @@ def load_events(spark: SparkSession, tables_dir: str, clean_path: str, quarantin
         start = dt.datetime.combine(day, dt.time())
         raw = raw.where((F.col("event_time") >= F.lit(start))
                         & (F.col("event_time") < F.lit(start + dt.timedelta(days=1))))
-    overwrite_partitions(clean_events(raw), clean_path, ["event_date"])
+    rejected = quarantined(raw).withColumn("event_date", utc_date())
     if day is None:
-        write_parquet(quarantined(raw), quarantine_path)
+        overwrite_partitions(clean_events(raw), clean_path, ["event_date"])
+        write_parquet(rejected, quarantine_path, ["event_date"])
+    else:
+        replace_partition(clean_events(raw), clean_path, "event_date", day)
+        replace_partition(rejected, quarantine_path, "event_date", day)
 
 
 def web_events_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,16 +199,16 @@ def web_events_hourly_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sampling and retention
 
-def repeatable_sample(ev: DataFrame, buckets: int = SAMPLE_BUCKETS) -> DataFrame:
-    """Keep about 1/``buckets`` of events, chosen by a hash of each event's own values."""
+def in_repeatable_sample(buckets: int = SAMPLE_BUCKETS) -> Column:
+    """True for about 1/``buckets`` of events, chosen by a hash of each event's own values."""
     values = [c for c in SOURCE_COLUMNS if c != "received_at"]
-    return ev.where(F.pmod(F.xxhash64(*values), F.lit(buckets)) == 0)
+    return F.pmod(F.xxhash64(*values), F.lit(buckets)) == 0
 
 
 def event_sample_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily event counts estimated from a repeatable 10% sample of distinct events."""
-    sample = repeatable_sample(distinct_events(raw_events(spark, tables_dir)))
-    return (sample.groupBy(utc_date().alias("date")).agg(F.count(F.lit(1)).alias("sampled_events"))
+    events = distinct_events(raw_events(spark, tables_dir))
+    return (events.groupBy(utc_date().alias("date")).agg(F.count_if(in_repeatable_sample()).alias("sampled_events"))
                   .withColumn("estimated_events", (F.col("sampled_events") * SAMPLE_BUCKETS).cast("double")))
 
 
@@ -220,7 +225,7 @@ def event_retention_purge(spark: SparkSession, tables_dir: str, as_of: dt.date =
     oldest = as_of - dt.timedelta(days=days - 1)
     for part in spark.sql(f"SHOW PARTITIONS {table}").collect():
         value = part[0].split("=", 1)[1]
-        if dt.date.fromisoformat(value) < oldest:
+        if not oldest <= dt.date.fromisoformat(value) <= as_of:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (event_date = DATE'{value}')")
     spark.catalog.refreshTable(table)
     return spark.table(table).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))

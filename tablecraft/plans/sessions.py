@@ -38,10 +38,6 @@ def web_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*SESSION_COLUMNS)
 
 
-def engagement(sess: DataFrame) -> DataFrame:
-    return sess.agg(F.count(F.lit(1)).alias("sessions"), F.avg("event_count").alias("avg_events_per_session"))
-
-
 def session_avg_by_host_suffix(spark: SparkSession, tables_dir: str, suffix: str = SITE_SUFFIX) -> DataFrame:
     """Mean events per session for each host ending with ``suffix``, plus an 'ALL' row."""
     sess = web_sessionize(spark, tables_dir).where(F.col("host").endswith(suffix))

@@ -1,5 +1,5 @@
 """Source readers, declared schemas and table writers."""
 
-from tablecraft.sources.tables import read_csv, read_json, read_table, table_path
+from tablecraft.sources.tables import read_table, table_path
 
-__all__ = ["read_table", "read_csv", "read_json", "table_path"]
+__all__ = ["read_table", "table_path"]

@@ -21,6 +21,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
        .parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace one partition by ``df``, whose ``column`` is ``value`` throughout; no rows empty it."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet dataset as a whole."""
     if partition_by:
@@ -31,13 +36,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_sorted(df: DataFrame, path: str, partitions: int, hash_keys: Sequence[str],
                  sort_by: Sequence[str] = ()) -> None:
     """Hash-partition into ``partitions`` files, optionally sort each file, and write.

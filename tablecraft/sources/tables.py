@@ -23,15 +23,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
-
-
-def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
-    """Read CSV files; with no schema given the column types are inferred from the data."""
-    reader = spark.read.option("header", header)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read JSON-lines files with a declared schema."""
-    return spark.read.schema(schema).json(path)
