@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.llm.common import read_table
 from tablecraft.llm.components import connected_components
@@ -155,6 +155,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.explode("bands").alias("key")))
     hub = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z")
     near = keys.join(hub.select("key", "a"), "key").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    # One link for each document, to the smallest it meets, and the others from there: a large
+    # group of near copies then has about as many links as members.
+    near = near.withColumn("top", F.min("a").over(Window.partitionBy("b")))
+    near = near.select(F.col("top").alias("a"), "b").union(near.where("a != top").select("top", "a")).distinct()
     blocks = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     blocks.join(signed.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
