@@ -180,12 +180,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the base limits and the rules learned from ``labels``."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    path = new_run_dir(docs.sparkSession, "quality_rules") + "/labelled"
-    with_statistics(known, "text", "stats").select("doc_id", "stats").write.parquet(path)
-    rules = rules_from_labels(docs.sparkSession.read.parquet(path), labels)
+    """The rows of ``docs`` that pass the base limits and the rules learned from ``labels``.
+
+    Each text is counted once, where it is read, and stored with its counts: learning then joins
+    the counts alone to the labels, and no text is shuffled.
+    """
     name = fresh_name(docs, "stats")
-    # Exploding one struct keeps the optimizer from repeating the statistics for each test on them.
-    counted = with_statistics(docs, "text", name).withColumn(name, F.explode(F.array(name)))
+    path = new_run_dir(docs.sparkSession, "quality_rules") + "/counted"
+    with_statistics(docs, "text", name).write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
+    rules = rules_from_labels(counted.select("doc_id", F.col(name).alias("stats")), labels)
     return counted.where(verdict(F.col(name), rules)).select(*docs.columns)
