@@ -166,7 +166,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     cell = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                        lambda k: F.struct(F.least(k, mine).alias("i"), F.greatest(k, mine).alias("j")))
-    members = (docs.select("doc_id", "text").join(blocks.select("doc_id", "block").join(parts, "block"), "doc_id")
+    # Stored, so that the planner knows how small it is before any text is shuffled to meet it.
+    blocks.select("doc_id", "block").join(parts, "block").write.parquet(f"{folder}/members")
+    members = (docs.select("doc_id", "text").join(spark.read.parquet(f"{folder}/members"), "doc_id")
                .mapInArrow(_shingle_rows, "doc_id long, block long, parts int, shingles binary"))
     (members.select("doc_id", "shingles", "block", F.explode(cell).alias("cell"))
      .groupBy("block", "cell").applyInArrow(_block_links, "a long, b long").write.parquet(f"{folder}/links"))
@@ -184,5 +186,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that have a similar document of smaller id."""
-    repeats = similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    path = new_run_dir(docs.sparkSession, "jaccard_join") + "/repeats"
+    similar_documents(docs).where("doc_id != component_id").select("doc_id").write.parquet(path)
+    repeats = docs.sparkSession.read.parquet(path)
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
