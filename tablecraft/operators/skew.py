@@ -40,13 +40,3 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,
                                                   .otherwise(F.array(F.lit(0).cast("long")))))
                   .drop("_hot"))
     return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the table is returned
-    unmarked and the planner chooses the join (a shuffle join, or a broadcast of its own
-    when statistics show the table is small).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

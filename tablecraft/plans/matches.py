@@ -1,7 +1,7 @@
 """Match-telemetry jobs: source loads, the five-table star join, leaderboards and file layouts.
 
-``maps`` and ``medals`` are small lookup tables; they are broadcast after a bounded row
-check, and the three fact tables are joined on ``match_id``.
+``maps`` and ``medals`` are small lookup tables, which the planner broadcasts by their size; the
+three fact tables are joined on ``match_id``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablecraft.functions.numbers import safe_ratio
 from tablecraft.operators.dedup import dedup_by_key
-from tablecraft.operators.skew import bounded_broadcast
 from tablecraft.runtime import new_run_dir, work_database
 from tablecraft.sources import read_table
 from tablecraft.sources.schemas import KEYS
@@ -26,11 +25,6 @@ LAYOUT_PARTITIONS = 16
 BUCKETS = 16
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """Broadcast a lookup table after checking that it is small."""
-    return bounded_broadcast(df)
-
-
 def match_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player rows of matches, one per (match, player); repeated rows are copies."""
     return dedup_by_key(read_table(spark, tables_dir, "match_details"), ["match_id", "player_gamertag"])
@@ -75,8 +69,8 @@ def match_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches = read_table(spark, tables_dir, "matches").select("match_id", "mapid", "playlist_id")
     awards = read_table(spark, tables_dir, "medals_matches_players").select(
         "match_id", "player_gamertag", "medal_id", "count")
-    maps = lookup(read_table(spark, tables_dir, "maps").select("mapid", F.col("name").alias("map_name")))
-    medals = lookup(read_table(spark, tables_dir, "medals").select("medal_id", F.col("name").alias("medal_name")))
+    maps = read_table(spark, tables_dir, "maps").select("mapid", F.col("name").alias("map_name"))
+    medals = read_table(spark, tables_dir, "medals").select("medal_id", F.col("name").alias("medal_name"))
     return (details.join(matches, "match_id", "left")
                    .join(awards, ["match_id", "player_gamertag"], "left")
                    .join(maps, "mapid", "left")
@@ -101,7 +95,7 @@ def most_played_playlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_played_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct matches per map, with the map's name."""
-    maps = lookup(read_table(spark, tables_dir, "maps").select("mapid", "name"))
+    maps = read_table(spark, tables_dir, "maps").select("mapid", "name")
     return (read_table(spark, tables_dir, "matches").join(maps, "mapid", "left")
             .groupBy("mapid", "name").agg(F.countDistinct("match_id").alias("games_played")))
 
@@ -112,11 +106,11 @@ def top_map_for_killing_spree(spark: SparkSession, tables_dir: str) -> DataFrame
     The spree medals are a filtered fixed lookup, so the award table is semi-joined to it by
     broadcast before meeting the matches.
     """
-    spree = lookup(read_table(spark, tables_dir, "medals").where(F.col("name").rlike(KILLING_SPREE))
+    spree = read_table(spark, tables_dir, "medals").where(F.col("name").rlike(KILLING_SPREE)
                    .select("medal_id"))
     awards = read_table(spark, tables_dir, "medals_matches_players").join(spree, "medal_id", "left_semi")
     matches = read_table(spark, tables_dir, "matches").select("match_id", "mapid")
-    maps = lookup(read_table(spark, tables_dir, "maps").select("mapid", "name"))
+    maps = read_table(spark, tables_dir, "maps").select("mapid", "name")
     return (awards.join(matches, "match_id", "left").join(maps, "mapid", "left")
             .groupBy("mapid", "name").agg(F.sum("count").cast("long").alias("killing_spree_count")))
 

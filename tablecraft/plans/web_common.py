@@ -38,23 +38,22 @@ def devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_by_key(read_table(spark, tables_dir, "devices"), ["device_id"])
 
 
-def device_lookup(spark: SparkSession, tables_dir: str, attrs: list[str], max_rows: int = 200_000) -> DataFrame:
-    """Device id with ``attrs``, one row per device, marked for broadcast when the table is small.
-
-    The size check reads at most ``max_rows + 1`` raw rows (raw rows bound the distinct
-    devices), so it never runs the deduplication.  Beyond the bound the planner chooses the
-    join: a shuffle join, with adaptive execution splitting skewed partitions such as the
-    events without a device.
-    """
-    raw = read_table(spark, tables_dir, "devices")
-    look = dedup_by_key(raw, ["device_id"]).select("device_id", *attrs)
-    return F.broadcast(look) if raw.limit(max_rows + 1).count() <= max_rows else look
+def device_lookup(spark: SparkSession, tables_dir: str, attrs: list[str]) -> DataFrame:
+    """Device id with ``attrs``, one row per device; the planner chooses how to join it by its size."""
+    return devices(spark, tables_dir).select("device_id", *attrs)
 
 
 def with_device_attrs(df: DataFrame, lookup: DataFrame, attrs: list[str], default: str | None = UNKNOWN) -> DataFrame:
     """Attach device attributes from ``lookup``; a NULL or unknown device, or a NULL attribute,
-    gives ``default``."""
-    looked = df.join(lookup, "device_id", "left")
+    gives ``default``.
+
+    Rows without a device get join keys of their own, which match no device: a shuffle join then
+    spreads them over all tasks, where NULL keys would meet in one.
+    """
+    own = F.concat(F.lit("none "), F.xxhash64(*df.columns).cast("string"))
+    keyed = df.withColumn("_device", F.coalesce(F.col("device_id").cast("string"), own))
+    known = lookup.select(F.col("device_id").cast("string").alias("_device"), *attrs)
+    looked = keyed.join(known, "_device", "left").drop("_device")
     if default is not None:
         for a in attrs:
             looked = looked.withColumn(a, F.coalesce(F.col(a), F.lit(default)))

@@ -85,24 +85,17 @@ def test_transition_and_streak_examples(spark, tmp_path):
     assert runs == [1, 2]
 
 
-def test_bounded_broadcast_only_below_its_bound(spark):
-    import contextlib
-    import io
+def test_rows_without_a_device_spread_over_a_shuffle_join(spark):
+    from tablecraft.plans.web_common import with_device_attrs
 
-    from tablecraft.operators.skew import bounded_broadcast
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.range(10).withColumnRenamed("id", "k")
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN id % 10 END AS device_id")
+    names = spark.createDataFrame([(0, "a"), (2, None), (None, "no device")], "device_id long, kind string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(dim, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(dim, max_rows=9), "k"))
+        joined = with_device_attrs(rows, names.hint("merge"), ["kind"])
+        kinds = {(r.device_id, r.kind): r["count"] for r in joined.groupBy("device_id", "kind").count().collect()}
+        tasks = joined.where("device_id IS NULL").select(F.spark_partition_id()).distinct().count()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert kinds == {(0, "a"): 100, (None, "unknown"): 500, **{(d, "unknown"): 100 for d in (2, 4, 6, 8)}}
+    assert tasks > 1
