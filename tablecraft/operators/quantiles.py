@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tablecraft.runtime import shared_dir
+from tablecraft.runtime import new_run_dir
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
@@ -33,13 +33,19 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
         ranks += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
     targets = (sizes.select(*g, "_n", "_lo", "_hi", F.explode(F.array_distinct(F.array(*ranks))).alias("_k"))
                .select(*g, "_k", "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_in")))
-    shared_dir(df.sparkSession)
-    targets = targets.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    # Stored ranks have a known size: the planner broadcasts them, and the values stay where they are.
+    folder = new_run_dir(df.sparkSession, "percentiles")
+
+    def stored(ranges: DataFrame, step: int) -> DataFrame:
+        ranges.write.parquet(f"{folder}/{step}")
+        return df.sparkSession.read.parquet(f"{folder}/{step}")
+
+    targets = stored(targets, 0)
+    for step in range(1, max_rounds + 1):
         open_ = targets.where((F.col("_in") > final_rows) & (F.col("_hi") > F.col("_lo")))
         if open_.isEmpty():
             break
-        targets = _refine(data, targets, g, bins).checkpoint(eager=True)
+        targets = stored(_refine(data, targets, g, bins), step)
     values = _pick(data, targets, g)
     out = sizes.select(*g, "_n")
     for p in probs:
