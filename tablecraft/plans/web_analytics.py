@@ -211,8 +211,10 @@ def event_traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = with_device_attrs(events(spark, tables_dir).select("device_id", "host", "user_id"),
                            device_lookup(spark, tables_dir, ["device_type", "browser_type"]),
                            ["device_type", "browser_type"])
-    return ev.cube("host", "device_type", "browser_type").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("hits"),
+    # Counted per user first: the cube then copies these counts, not the events, to its eight levels.
+    per_user = ev.groupBy("host", "device_type", "browser_type", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.cube("host", "device_type", "browser_type").agg(
+        F.grouping_id().cast("int").alias("grouping_id"), F.sum("n").alias("hits"),
         F.countDistinct("user_id").alias("users")).select(
         "host", "device_type", "browser_type", "grouping_id", "hits", "users")
 
