@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -160,6 +161,29 @@ def test_licenses_are_found_in_place(spark):
     assert found == {0: ["MIT"], 1: [], 2: [], 3: [], 4: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+def _licenses(text):
+    return [x["license"] for x in licenses.find_licenses(text, licenses.known_notices(), 0.8)]
+
+
+@pytest.mark.parametrize("text, name", [
+    ("Released under the BSD License", "BSD"), ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"), ("Distributed under the GPLv2.", "GPL-2.0"),
+    ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under the Sun Public License, version 3", None)])
+def test_similar_notices_keep_their_names(text, name):
+    assert _licenses(f"Some words. {text}\nMore words.") == ([name] if name else [])
+
+
+def test_full_license_texts_are_found():
+    texts = files("tablecraft.llm").joinpath("license_texts")
+    for file in texts.iterdir():
+        text = file.read_text("utf-8").replace("COPYRIGHT HOLDER", "made-up company")
+        assert _licenses(f"Copyright 2020 The Apache Group\n{text}\nMore words.") == [file.name.removesuffix(".txt")]
+    gpl = texts.joinpath("GPL-3.0.txt").read_text("utf-8")
+    assert _licenses(gpl.replace("GNU General", "GNU AFFERO GENERAL", 1)) == ["AGPL-3.0"]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = [*rng.normal(size=(900, 8)).tolist(), *[[1.0] * 8] * 300]
