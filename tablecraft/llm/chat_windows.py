@@ -1,8 +1,9 @@
 """Chat formatting: conversations as training windows with a bounded number of tokens.
 
-Prefix sums of turn tokens choose the spans: a window starts at the first turn past each multiple
-of ``budget``, so spans follow turn boundaries and no turn is cut.  Every window after the first
-begins with the system turn and with the last turns before it, up to ``history`` tokens.  The loss
+Prefix sums of turn tokens cut a conversation into spans of ``budget`` tokens, which tasks handle
+apart.  Inside a span, turns join a window until the next one would take it past ``budget``; no turn
+is cut.  Every window after the first begins with the system turn and with the last turns before it,
+up to ``history`` tokens; these count towards the budget and stay out where they don't fit.  The loss
 mask covers the text of each assistant turn once, where it is new; repeated turns are masked.
 
 A turn is written as ``### role: text</turn>`` and a line feed.  Control strings inside a text are
@@ -10,7 +11,7 @@ escaped with a backslash, and ``turns_of`` reads the exact turns back.
 
 Defined results: a NULL role or text is empty; turns of equal number are ordered by role and text,
 repeated rows are repeated turns; rows whose conversation is NULL form one conversation.  A turn
-longer than the budget has a window of its own length.
+longer than the budget has a window of its own, as long as the turn.
 """
 
 from __future__ import annotations
@@ -43,37 +44,58 @@ def unescape(text: Column) -> Column:
 def chat_windows(turns: DataFrame, budget: int = 512, history: int = 128) -> DataFrame:
     """Format (conv_id, turn, role, text) rows.
 
-    Returns per window: conv_id, window (its order), formatted text, ``n_repeated`` turns at its
-    start, and ``loss``, the character spans that count for training.
+    ``history`` is at most ``budget``.  Returns per window: conv_id, window (the tokens before its
+    first new turn, which put windows in order), formatted text, ``n_repeated`` turns at its start, and
+    ``loss``, the character spans that count for training.
     """
     rows = turns.select(
         F.struct(F.col("conv_id")).alias("conv"), F.coalesce(F.col("turn"), F.lit(-1)).cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = (rows.withColumn("is_system", F.col("role") == "system")
             .withColumn("tokens", (F.regexp_count("text", F.lit(WORD)) + TURN_OVERHEAD).cast("long"))
-            .withColumn("one", F.lit(1).cast("long"))
             .withColumn("part", F.floor(F.col("turn") / TURNS_PER_BUCKET)))
     order = [F.col("turn"), F.col("role"), F.col("text")]
-    placed = running_totals(rows, "conv", "part", order, {"before": "tokens", "seq": "one"})
-    placed = placed.withColumn("window", F.floor(F.col("before") / budget))
-    spans = placed.groupBy("conv", "window").agg(F.min("before").alias("start"), F.min(
-        F.when(F.col("is_system"), F.struct("seq", "role", "text"))).alias("system"))
-    along = Window.partitionBy("conv").orderBy("window")
-    spans = (spans.withColumn("next_window", F.lead("window").over(along))
+    placed = running_totals(rows, "conv", "part", order, {"before": "tokens"})
+    placed = placed.withColumn("span", F.floor(F.col("before") / budget))
+    turn = lambda fresh: F.struct("before", "tokens", "is_system", "role", "text", F.lit(fresh).alias("fresh"))
+    spans = placed.groupBy("conv", "span").agg(
+        F.min("before").alias("start"), F.min(F.when(F.col("is_system"), turn(False))).alias("system"))
+    along = Window.partitionBy("conv").orderBy("span")
+    spans = (spans.withColumn("next_span", F.lead("span").over(along))
              .withColumn("next_start", F.lead("start").over(along))
              .withColumn("system", F.min("system").over(along.rowsBetween(Window.unboundedPreceding, -1))))
-    piece = F.struct("seq", F.col("role"), F.col("text"), F.lit(True).alias("fresh"))
-    own = placed.join(spans.select("conv", "window", "next_window", "next_start"), ["conv", "window"])
-    recent = own.where(F.col("next_window").isNotNull() & ~F.col("is_system")
+    own = placed.join(spans.select("conv", "span", "next_span", "next_start"), ["conv", "span"])
+    recent = own.where(F.col("next_span").isNotNull() & ~F.col("is_system")
                        & (F.col("next_start") - F.col("before") <= history))
-    stale = lambda seq, role, text: F.struct(seq.alias("seq"), role.alias("role"), text.alias("text"),
-                                             F.lit(False).alias("fresh"))
-    pieces = (own.select("conv", "window", piece.alias("p"))
-              .unionByName(recent.select("conv", F.col("next_window").alias("window"),
-                                         stale(F.col("seq"), F.col("role"), F.col("text")).alias("p")))
-              .unionByName(spans.where(F.col("system").isNotNull()).select(
-                  "conv", "window", stale(F.col("system.seq"), F.col("system.role"), F.col("system.text")).alias("p"))))
-    return _format(pieces.groupBy("conv", "window").agg(F.sort_array(F.collect_list("p")).alias("p")))
+    turns = (own.select("conv", "span", turn(True).alias("t"))
+             .unionByName(recent.select("conv", F.col("next_span").alias("span"), turn(False).alias("t")))
+             .unionByName(spans.where(F.col("system").isNotNull()).select("conv", "span", F.col("system").alias("t"))))
+    near = turns.groupBy("conv", "span").agg(F.sort_array(F.collect_list("t")).alias("near"))
+    windows = near.select("conv", F.explode(_fill(F.col("near"), budget, history)).alias("p"))
+    return _format(windows.withColumn("window", F.filter("p", lambda t: t["fresh"])[0]["before"]))
+
+
+def _fill(near: Column, budget: int, history: int) -> Column:
+    """The windows of a span, each an array of turns, from its fresh turns and those that they may repeat."""
+    tokens = lambda turns: F.aggregate(turns, F.lit(0).cast("long"), lambda n, t: n + t["tokens"])
+
+    def opening(t: Column) -> Column:
+        """The turns that a window repeats if ``t`` is its first new one."""
+        room = F.lit(budget) - t["tokens"]
+        system = F.slice(F.filter(near, lambda x: x["is_system"] & (x["before"] < t["before"])), 1, 1)
+        system = F.filter(system, lambda x: x["tokens"] <= room)
+        last = F.filter(near, lambda x: ~x["is_system"] & (x["before"] < t["before"]) & (
+            t["before"] - x["before"] <= F.least(F.lit(history), room - tokens(system))))
+        return F.transform(F.array_sort(F.concat(system, last)), lambda x: x.withField("fresh", F.lit(False)))
+
+    def add(windows: Column, t: Column) -> Column:
+        last = F.get(windows, F.size(windows) - 1)
+        return F.when(tokens(last) + t["tokens"] <= budget,
+                      F.concat(F.slice(windows, 1, F.size(windows) - 1), F.array(F.concat(last, F.array(t))))
+                      ).otherwise(F.concat(windows, F.array(F.concat(opening(t), F.array(t)))))
+
+    kind = "struct<before:bigint,tokens:bigint,is_system:boolean,role:string,text:string,fresh:boolean>"
+    return F.aggregate(F.filter(near, lambda t: t["fresh"]), F.array().cast(f"array<array<{kind}>>"), add)
 
 
 def _format(windows: DataFrame) -> DataFrame:

@@ -123,6 +123,29 @@ def test_chat_windows_read_back_exactly(spark):
         assert r.n_windows > 1
 
 
+def test_chat_windows_keep_to_the_budget(spark):
+    # Made-up turns of 5 to 504 tokens, one of 604.
+    sizes = [30, *[1 + k * k * 37 % 160 for k in range(60)], 500, 490, 600, 1, 2]
+    turns = [(1, t, "system" if t == 0 else "user" if t % 2 else "assistant", f"t{t} " * n) for t, n in enumerate(sizes)]
+    windows = chat_windows.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    rows = windows.select("n_repeated", chat_windows.turns_of(F.col("formatted")).alias("turns")).orderBy("window").collect()
+    size = lambda parts: sum(len(t.text.split()) + chat_windows.TURN_OVERHEAD for t in parts)
+    assert [t.text for r in rows for t in r.turns[r.n_repeated:]] == [t[3] for t in turns]
+    assert [size(r.turns) for r in rows if size(r.turns) > 512] == [604]
+    seen = 0
+    for r in rows:
+        new = r.turns[r.n_repeated:]
+        before, room = turns[1:seen], 512 - size(new[:1])
+        if seen and room >= 34:
+            assert r.turns[0].role == "system"
+            kept, left = [], min(128, room - 34)
+            while before and len(before[-1][3].split()) + 4 <= left:
+                left -= len(before[-1][3].split()) + 4
+                kept.append(before.pop()[3])
+            assert [t.text for t in r.turns[1:r.n_repeated]] == kept[::-1]
+        seen += len(new)
+
+
 def test_records_round_trip_and_checksum(docs, tmp_path):
     from tokenizers import Tokenizer
 
