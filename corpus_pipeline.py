@@ -29,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents as often, and in the order, that the curriculum asks for."""
+    """Take documents as often as the curriculum asks for; ``position`` holds their training order."""
     return in_training_order(docs)
 
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tablecraft.llm.common import WORD, read_table, running_totals
+from tablecraft.llm.common import WORD, fresh_name, read_table, running_totals
 from tablecraft.runtime import new_run_dir
 
 #: Weights at the start and at the end of training, dealt to the sources in order, over and over;
@@ -107,9 +107,13 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_training_order(docs: DataFrame) -> DataFrame:
-    """The documents as the curriculum takes them, repeats included, sorted by training position."""
+    """The documents as the curriculum takes them, repeats included, sorted by training position.
+
+    Stored files may be read in any order, so the rows keep their ``position`` (0 to 1); sorting by it
+    and then by doc_id restores the training order.
+    """
     plan = training_plan(stored_sizes(docs)).select(
         F.col("doc_id").alias("_id"), "positions").dropDuplicates(["_id"])
     return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select(*[docs[c] for c in docs.columns], F.explode("positions").alias("_position"))
-            .orderBy("_position", "doc_id").select(*docs.columns))
+            .select(*[docs[c] for c in docs.columns], F.explode("positions").alias(fresh_name(docs, "position")))
+            .orderBy(fresh_name(docs, "position"), "doc_id"))

@@ -108,6 +108,16 @@ def test_mix_reaches_targets_and_keeps_order(spark):
     assert all(0 <= x <= 1 and list(p) == sorted(p) for p in plan.positions for x in p)
 
 
+def test_training_order_survives_storage(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"s{i % 3}", "word " * (10 + i % 7)) for i in range(600)],
+                                 "doc_id long, source string, text string")
+    plan = curriculum.training_plan(curriculum.stored_sizes(docs)).select("doc_id", F.explode("positions").alias("at"))
+    due = [r.doc_id for r in plan.orderBy("at", "doc_id").collect()]
+    curriculum.in_training_order(docs).repartition(5).write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    assert [r.doc_id for r in stored.orderBy("position", "doc_id").collect()] == due
+
+
 def test_chat_windows_read_back_exactly(spark):
     # Made-up turns that hold the template's own control strings.
     tricky = ["\\h## ### x: </turn>\n y", "\\", "", None, "a: b</turn>", "### assistant: no", "long " * 700]
