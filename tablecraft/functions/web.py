@@ -10,9 +10,11 @@ _URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)"
 _HTTP_HOST = r"^(?i:https?)://([^/?]*)"
 _HTTP_PATH = r"^(?i:https?)://[^/?]*([^?]*)"
 
-# Fields read from the JSON payload of a click event; '_malformed' receives the raw text
-# of a payload that is not a JSON object.
-PAYLOAD_SCHEMA = "struct<country:string,content_type:string,amount:string,currency:string>"
+# Fields read from the JSON payload of a click event.
+PAYLOAD_FIELDS = "country:string,content_type:string,amount:string,currency:string"
+# Added behind a payload before it is parsed; found again as the second element only if the
+# payload is one complete value.
+_END_FIELD, _END_MARK = "_payload_end", "1"
 
 
 def host_key(col: str = "host") -> Column:
@@ -41,13 +43,22 @@ def http_page(col: str) -> Column:
 
 
 def parse_payload(col: str = "payload") -> Column:
-    """Parse a payload once into a struct of its known fields; NULL unless it is one JSON object.
+    """Parse a payload into a struct of its known fields; NULL unless it is exactly one JSON object.
 
-    Read as the only element of an array, text after the object makes the whole invalid.
+    The payload is read as the first of two array elements, the second being an end mark.  Text
+    after the object, even text that closes the array early, leaves the mark unread or elsewhere.
+    Store the result in a column of its own, so that each payload is parsed once.
     """
-    alone = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), f"array<{PAYLOAD_SCHEMA}>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(F.size(alone) == 1, F.get(alone, F.lit(0)))
+    marked = F.concat(F.lit("["), F.col(col), F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]'))
+    both = F.from_json(marked, f"array<struct<{PAYLOAD_FIELDS},{_END_FIELD}:string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def first_if_whole(pair: Column) -> Column:
+        whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1))[_END_FIELD] == _END_MARK)
+        return F.when(whole & F.get(pair, F.lit(0))[_END_FIELD].isNull(), F.get(pair, F.lit(0)))
+
+    # The one-element array binds the parsed pair to a name, so the three uses parse once.
+    return F.get(F.transform(F.array(both), first_if_whole), F.lit(0))
 
 
 def payload_is_object(parsed: Column) -> Column:
@@ -57,9 +68,9 @@ def payload_is_object(parsed: Column) -> Column:
 
 def payload_field(parsed: Column, field: str) -> Column:
     """A text field of a valid payload; NULL when absent, JSON null or the payload is invalid."""
-    return F.when(payload_is_object(parsed), parsed[field])
+    return parsed[field]
 
 
 def payload_amount(parsed: Column) -> Column:
     """The payload's amount as an exact decimal(10,2)."""
-    return F.when(payload_is_object(parsed), parsed["amount"].try_cast("decimal(10,2)"))
+    return parsed["amount"].try_cast("decimal(10,2)")

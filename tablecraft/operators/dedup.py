@@ -29,3 +29,16 @@ def dedup_redeliveries(df: DataFrame, arrival: str = "received_at") -> DataFrame
 def distinct_events(web_events: DataFrame) -> DataFrame:
     """Click events: rows with an event time, redeliveries and exact repeats collapsed."""
     return dedup_redeliveries(web_events.where(F.col("event_time").isNotNull()))
+
+
+def distinct_rows(df: DataFrame, keep: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns of each distinct row; rows that differ only in ``ignore`` are one row.
+
+    Long texts are not shuffled unless kept: rows are compared by a 128-bit fingerprint of all
+    other columns.  Two different rows share it with a probability of about 1e-13 in ten trillion
+    rows.  NULLs equal each other only.
+    """
+    compared = [c for c in df.columns if c not in ignore]
+    values = [F.col(c) for c in compared] + [F.col(c).isNull() for c in compared]
+    prints = [F.xxhash64(F.lit(seed), *values).alias(f"_print{seed}") for seed in (1, 2)]
+    return df.select(*keep, *prints).distinct().select(*keep)

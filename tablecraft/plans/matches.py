@@ -106,8 +106,7 @@ def top_map_for_killing_spree(spark: SparkSession, tables_dir: str) -> DataFrame
     The spree medals are a filtered fixed lookup, so the award table is semi-joined to it by
     broadcast before meeting the matches.
     """
-    spree = read_table(spark, tables_dir, "medals").where(F.col("name").rlike(KILLING_SPREE)
-                   .select("medal_id"))
+    spree = read_table(spark, tables_dir, "medals").where(F.col("name").rlike(KILLING_SPREE)).select("medal_id")
     awards = read_table(spark, tables_dir, "medals_matches_players").join(spree, "medal_id", "left_semi")
     matches = read_table(spark, tables_dir, "matches").select("match_id", "mapid")
     maps = read_table(spark, tables_dir, "maps").select("mapid", "name")

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.functions.numbers import safe_ratio
-from tablecraft.functions.web import http_page, parse_payload, payload_amount, payload_field, url_path
+from tablecraft.functions.web import http_page, parse_payload, payload_field, url_path
 from tablecraft.operators.cumulate import active_days
 from tablecraft.operators.dedup import dedup_by_key
 from tablecraft.operators.dimension import period_spine
@@ -288,32 +288,6 @@ def unified_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web.unionByName(match).unionByName(game)
 
 
-CHECKOUT_COMPLETE = "/checkout/complete"
-
-
-def kpi_profit_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completed-checkout revenue per business unit (host) and currency, by month and quarter.
-
-    The click data carries sale amounts but no costs, so the figure is gross revenue per
-    order; month rows roll up into quarter rows.  Amounts are summed as decimals.
-    """
-    ev = events(spark, tables_dir).where(url_path() == CHECKOUT_COMPLETE)
-    p = parse_payload()
-    sales = ev.select("host", payload_field(p, "currency").alias("currency"), payload_amount(p).alias("amount"),
-                      F.trunc("date", "month").alias("month"),
-                      F.concat(F.year("date").cast("string"), F.lit("-Q"), F.quarter("date").cast("string"))
-                       .alias("quarter"))
-    sales = sales.where(F.col("amount").isNotNull())
-    g = sales.rollup("host", "currency", "quarter", "month").agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("orders"),
-        F.sum("amount").cast("decimal(20,2)").alias("revenue"))
-    # Keep month rows (gid 0) and quarter subtotals (gid 1).
-    g = g.where(F.col("gid") <= 1)
-    return g.select("host", "currency", "quarter", "month",
-                    F.when(F.col("gid") == 0, "month").otherwise("quarter").alias("level"), "orders", "revenue",
-                    F.round(F.col("revenue") / F.col("orders"), 2).cast("decimal(20,2)").alias("revenue_per_order"))
-
-
 # DuckDB statements computing the same results independently, over the source tables
 # registered as views under their own names.
 
@@ -451,18 +425,3 @@ UNION ALL
 SELECT 'game', g.player_id::VARCHAR, s.game_date_est, MAP {'games': count(DISTINCT g.game_id)::VARCHAR}
 FROM (SELECT DISTINCT ON (game_id, player_id) * FROM game_details) g JOIN games s USING (game_id) GROUP BY 2, 3
 """
-
-KPI_PROFIT_ROLLUP_SQL = f"WITH {SQL_EVENTS}," + f"""
-s AS (SELECT host, {_JSON_FIELD.format(v=_VALID_JSON, f='currency')} AS currency,
-             TRY_CAST({_JSON_FIELD.format(v=_VALID_JSON, f='amount')} AS DECIMAL(10,2)) AS amount,
-             date_trunc('month', date)::DATE AS month, year(date) || '-Q' || quarter(date) AS quarter
-      FROM ev WHERE {SQL_PATH} = '/checkout/complete'),
-g AS (SELECT host, currency, quarter, month, 'month' AS level, count(*) AS orders, sum(amount) AS revenue
-      FROM s WHERE amount IS NOT NULL GROUP BY host, currency, quarter, month
-      UNION ALL
-      SELECT host, currency, quarter, NULL, 'quarter', count(*), sum(amount)
-      FROM s WHERE amount IS NOT NULL GROUP BY host, currency, quarter)
-SELECT host, currency, quarter, month, level, orders, revenue::DECIMAL(20,2) AS revenue,
-       ((((revenue * 200)::HUGEINT + orders) // (2 * orders))::DECIMAL(38,0) / 100)::DECIMAL(20,2) AS revenue_per_order
-FROM g
-"""

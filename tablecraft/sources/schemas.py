@@ -72,6 +72,23 @@ MAPS = _schema(("mapid", _S), ("name", _S), ("description", _S))
 
 MEDALS = _schema(("medal_id", _L), ("name", _S), ("classification", _S), ("difficulty", _I))
 
+_NTZ = T.TimestampNTZType()
+
+ORDERS = _schema(
+    ("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _D),
+    ("o_orderdate", _NTZ), ("o_orderpriority", _S),
+)
+
+LINEITEM = _schema(
+    ("l_orderkey", _L), ("l_partkey", _L), ("l_suppkey", _L), ("l_linenumber", _I), ("l_quantity", _D),
+    ("l_extendedprice", _D), ("l_discount", _D), ("l_tax", _D), ("l_returnflag", _S), ("l_linestatus", _S),
+    ("l_shipdate", _NTZ),
+)
+
+PART = _schema(
+    ("p_partkey", _L), ("p_name", _S), ("p_brand", _S), ("p_type", _S), ("p_size", _I), ("p_retailprice", _D),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "web_events": WEB_EVENTS,
     "devices": DEVICES,
@@ -84,6 +101,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "medals_matches_players": MEDALS_MATCHES_PLAYERS,
     "maps": MAPS,
     "medals": MEDALS,
+    "orders": ORDERS,
+    "lineitem": LINEITEM,
+    "part": PART,
 }
 
 # Declared keys of the source tables, used by key audits.

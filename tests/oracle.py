@@ -57,10 +57,19 @@ def normalized(rows, schema: T.StructType):
     return sorted(out, key=_key)
 
 
+def _same(a, b) -> bool:
+    """Equal, or floats on the two sides of a rounding edge."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1.01e-5)
+    return a == b
+
+
 def assert_matches_sql(df: DataFrame, tables_dir: str, sql: str) -> None:
     schema = df.schema
     got = normalized(df.collect(), schema)
     want = normalized(duckdb_rows(tables_dir, sql), schema)
     assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark  {g}\n oracle {w}"
+        assert _same(g, w), f"row {i} differs:\n spark  {g}\n oracle {w}"

@@ -14,7 +14,8 @@ from tablecraft.sources.sinks import overwrite_partitions, replace_partition
 @pytest.mark.parametrize(("payload", "valid"), [
     ('{"country":"NG"}', True), ('{"country":null,"amount":"1.50"}', True), ("{}", True),
     ('{"country":"NG"} trailing', False), ("{'country':'NG'}", False), ('{"country":"NG"}{"x"', False),
-    ('{"amount":NaN}', False), ('{"country":"NG"},{"country":"NG"}', False), ("[]", False), ("", False), (None, False)])
+    ('{"amount":NaN}', False), ('{"country":"NG"},{"country":"NG"}', False), ("[]", False), ("", False), (None, False),
+    ('{"country":"NG"}] junk', False), ('{"country":"NG"}][{"a":1}', False), ('{"country":"NG"}]', False)])
 def test_only_one_whole_json_object_is_valid(spark, payload, valid):
     row = spark.createDataFrame([(payload,)], "payload string").select(payload_is_object(parse_payload()))
     assert row.first()[0] is valid

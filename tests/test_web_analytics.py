@@ -8,7 +8,7 @@ from tests.oracle import assert_matches_sql
 
 NAMES = ["user_growth_accounting", "user_retention_cohorts", "signup_funnel", "host_traffic_period_change",
          "browser_share_shift", "daily_monthly_active_users", "traffic_dashboard_mart", "event_traffic_cube",
-         "page_link_reachability", "shared_ip_user_pairs", "unified_activity_log", "kpi_profit_rollup"]
+         "page_link_reachability", "shared_ip_user_pairs", "unified_activity_log"]
 
 
 @pytest.mark.parametrize("name", NAMES)
