@@ -74,3 +74,9 @@ def payload_field(parsed: Column, field: str) -> Column:
 def payload_amount(parsed: Column) -> Column:
     """The payload's amount as an exact decimal(10,2)."""
     return parsed["amount"].try_cast("decimal(10,2)")
+
+
+def payload_string(field: str, col: str = "payload") -> Column:
+    """A field of a valid payload if it is a JSON string; numbers, objects and the like give NULL."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(col)), f"$.{field}", "variant"))
+    return F.when(kind == "STRING", payload_field(parse_payload(col), field))

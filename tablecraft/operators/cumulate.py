@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablecraft.sources.sinks import overwrite_partitions
+from tablecraft.operators.dimension import period_spine
+from tablecraft.sources.sinks import overwrite_partitions, replace_partition
 
 
 def as_date(value: dt.date | str) -> Column:
@@ -36,6 +37,34 @@ def datelist_backfill(days: DataFrame, keys: Sequence[str], as_of: dt.date, list
                 .withColumn("date", as_date(as_of)))
 
 
+def datelist_snapshots(days: DataFrame, keys: Sequence[str], start: dt.date, end: dt.date, list_col: str,
+                       newest_first: bool) -> DataFrame:
+    """The snapshots of every date from ``start`` to ``end`` in one pass.
+
+    ``days`` (keys, date) is grouped once per key; each snapshot's list is then cut from the key's
+    own list, so the activity is read and shuffled once, whatever the number of snapshots.
+    """
+    whole = days.where(F.col("date") <= as_date(end)).groupBy(*keys).agg(
+        F.sort_array(F.collect_set("date"), asc=not newest_first).alias("_all"))
+    first = F.greatest(F.array_min("_all"), as_date(start))
+    dated = whole.select(*keys, "_all", F.explode(period_spine(first, as_date(end))).alias("date"))
+    return dated.select(*keys, F.filter("_all", lambda d: d <= F.col("date")).alias(list_col), "date")
+
+
+def write_snapshots(path: str, days: DataFrame, keys: Sequence[str], start: dt.date, end: dt.date, list_col: str,
+                    newest_first: bool) -> None:
+    """Write one partition per snapshot date from ``start`` to ``end``; other dates stay untouched.
+
+    Dates before the first activity get a partition without rows, also where an earlier run left some.
+    """
+    snapshots = datelist_snapshots(days, keys, start, end, list_col, newest_first)
+    overwrite_partitions(snapshots, path, ["date"])
+    first = days.where(F.col("date") <= as_date(end)).agg(F.min("date")).first()[0]
+    empty_until = end if first is None else min(first - dt.timedelta(days=1), end)
+    for day in range((empty_until - start).days + 1):
+        replace_partition(snapshots.limit(0), path, "date", start + dt.timedelta(days=day))
+
+
 def datelist_step(prev: DataFrame, today: DataFrame, keys: Sequence[str], day: dt.date,
                   list_col: str, newest_first: bool) -> DataFrame:
     """Advance the snapshot of ``day - 1`` by the keys active on ``day``.

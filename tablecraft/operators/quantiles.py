@@ -95,3 +95,15 @@ def _pick(data: DataFrame, targets: DataFrame, g: list[str]) -> DataFrame:
     distinct = distinct.withColumn("_before", F.col("_below") + F.coalesce(F.sum("_c").over(w), F.lit(0)))
     hit = distinct.where((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_c")))
     return hit.select(*g, "_k", F.col("_v").alias("_value"))
+
+
+def median_of_counts(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group with the median of a whole-numbered ``value``, the mean of the middle two if even.
+
+    Rows are counted per distinct value first; only those counts are ordered.
+    """
+    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.select("*", F.sum("_n").over(upto).alias("_upto"), F.sum("_n").over(Window.partitionBy(*groups)).alias("_all"))
+    lower, upper = (F.min(F.when(2 * F.col("_upto") >= F.col("_all") + more, F.col(value))) for more in (0, 1))
+    return ranked.groupBy(*groups).agg(((lower + upper) / 2).alias(name))

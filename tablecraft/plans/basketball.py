@@ -13,7 +13,7 @@ from tablecraft.functions.tiers import step_band
 from tablecraft.operators.dedup import dedup_by_key
 from tablecraft.operators.dimension import period_spine, scd2_backfill, type013_attributes
 from tablecraft.operators.reports import ranked_top
-from tablecraft.operators.windows import bucketed_positions
+from tablecraft.operators.windows import best_stretches, bucketed_positions
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
 from tablecraft.sources.sinks import write_parquet
@@ -275,30 +275,27 @@ def top_team_wins(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return ranked_top(agg, [F.desc("wins"), F.asc("team_id")], k)
 
 
+def best_team_stretches(games: DataFrame, flag: str, n: int) -> DataFrame:
+    """Per team, the most games with ``flag`` among any ``n`` consecutive rows of ``team_games``."""
+    dated = games.withColumn("month", F.trunc("game_date_est", "month"))
+    return best_stretches(dated, "team_id", "month", ["game_date_est", "game_id"], flag, n)
+
+
 def best_90_game_win_stretch(spark: SparkSession, tables_dir: str, n: int = 90) -> DataFrame:
-    """Per team, the most wins in any ``n`` consecutive decided games and how often it is reached.
+    """Per team, the most wins in any ``n`` consecutive decided games and how often it is reached."""
+    decided = team_games(spark, tables_dir).where(F.col("home_team_wins").isNotNull())
+    return best_team_stretches(decided, "won", n).where(F.col("max_flagged").isNotNull()).select(
+        "team_id", F.col("max_flagged").alias("max_wins"), "stretches_at_max", "games_played")
 
-    Wins in the stretch ending at game ``p`` are the running win count at ``p`` minus the
-    count at ``p - n``; the earlier count comes from an equi-join on position, so no
-    per-row frame is rescanned.  Positions and running counts are numbered per team-month
-    with month offsets, so no task orders a whole team's schedule.
-    """
-    tg = (team_games(spark, tables_dir).where(F.col("home_team_wins").isNotNull())
-          .withColumn("won", F.col("won").cast("int"))
-          .withColumn("month", F.trunc("game_date_est", "month")))
-    pos = (bucketed_positions(tg, ["team_id"], "month", ["game_date_est", "game_id"], running=["won"])
-           .select("team_id", "pos", F.col("cum_won").alias("cum")))
-    a, b = pos.alias("a"), pos.alias("b")
-    ends = a.where(F.col("pos") >= n).join(
-        b, (F.col("a.team_id") == F.col("b.team_id")) & (F.col("b.pos") == F.col("a.pos") - n), "left")
-    stretch = ends.select(F.col("a.team_id").alias("team_id"),
-                          (F.col("a.cum") - F.coalesce(F.col("b.cum"), F.lit(0))).alias("wins"))
-    best = stretch.groupBy("team_id").agg(F.max("wins").alias("max_wins"))
-    at_max = (stretch.join(best, "team_id").where(F.col("wins") == F.col("max_wins"))
-              .groupBy("team_id", "max_wins").agg(F.count(F.lit(1)).alias("stretches_at_max")))
-    played = pos.groupBy("team_id").agg(F.count(F.lit(1)).alias("games_played"))
-    return at_max.join(played, "team_id").select(
-        "team_id", F.col("max_wins").cast("int"), "stretches_at_max", "games_played")
+
+def best_90_game_scoring_stretch(spark: SparkSession, tables_dir: str, n: int = 90) -> DataFrame:
+    """Per team, the most games above its season's scoring average in any ``n`` consecutive games."""
+    scored = team_games(spark, tables_dir).where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull())
+    season = scored.groupBy("team_id", "season").agg(F.sum("points").alias("_sum"), F.count(F.lit(1)).alias("_games"))
+    # Whole numbers: a game exactly at the average is not above it, whatever the rounding.
+    flagged = scored.join(season, ["team_id", "season"]).withColumn(
+        "above_average", F.col("points") * F.col("_games") > F.col("_sum"))
+    return best_team_stretches(flagged, "above_average", n)
 
 
 def longest_scoring_streaks(spark: SparkSession, tables_dir: str, above: float = 10.0) -> DataFrame:
@@ -570,6 +567,17 @@ SELECT m.team_id, m.max_wins::INT AS max_wins,
 FROM m
 """
 
+BEST_90_GAME_SCORING_STRETCH_SQL = "WITH " + _TEAM_GAMES + """,
+g AS (SELECT *, points > avg(points) OVER (PARTITION BY team_id, season) AS flag
+      FROM tg WHERE pts_home IS NOT NULL AND pts_away IS NOT NULL),
+s AS (SELECT team_id, row_number() OVER w AS pos,
+             sum(flag::INT) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS n
+      FROM g WINDOW w AS (PARTITION BY team_id ORDER BY game_date_est, game_id)),
+m AS (SELECT team_id, count(*) AS games_played, (max(n) FILTER (pos >= 90))::INT AS max_flagged FROM s GROUP BY team_id)
+SELECT m.*, (SELECT count(*) FROM s WHERE s.team_id = m.team_id AND s.pos >= 90 AND s.n = m.max_flagged) AS stretches_at_max
+FROM m
+"""
+
 LONGEST_SCORING_STREAKS_SQL = _BOX + """,
 r AS (SELECT player_id, game_id, game_date_est, pts,
              row_number() OVER (PARTITION BY player_id ORDER BY game_date_est, game_id) AS rn

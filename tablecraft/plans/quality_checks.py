@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tablecraft.functions.numbers import safe_ratio
 from tablecraft.functions.web import host_key, parse_payload, payload_field, url_path, utc_date
@@ -169,14 +169,19 @@ def user_count_additivity_check(spark: SparkSession, tables_dir: str) -> DataFra
     return total.join(summed, "date").withColumn("additive", F.col("total_users") == F.col("sum_of_host_users"))
 
 
+def is_bot_agent() -> Column:
+    """True for the user agents of robots, scripts and probes."""
+    words = "|".join(w.replace("-", r"\-") for w in BOT_AGENT_WORDS)
+    return F.lower(F.coalesce("user_agent", F.lit(""))).rlike(words)
+
+
 def automated_traffic_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (ip, host): robot agents, exact five-minute cadence gaps and heartbeat calls."""
     ev = events(spark, tables_dir).select("ip", "host", "event_time", "url", "user_agent")
     prev = previous_time(ev, ["ip", "host"], "event_time", BUCKET_SECONDS)
     cadence = (F.unix_micros("event_time") - F.unix_micros("_prev")) == CADENCE_SECONDS * 1_000_000
-    bot = F.lower(F.coalesce("user_agent", F.lit(""))).rlike("|".join(w.replace("-", r"\-") for w in BOT_AGENT_WORDS))
     agg = prev.groupBy("ip", "host").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(bot).alias("bot_agent_events"),
+        F.count(F.lit(1)).alias("events"), F.count_if(is_bot_agent()).alias("bot_agent_events"),
         F.count_if(F.coalesce(cadence, F.lit(False))).alias("cadence_gaps"),
         F.count_if(url_path() == HEARTBEAT_PATH).alias("heartbeat_events"))
     flagged = ((F.col("bot_agent_events") > 0) | (F.col("cadence_gaps") >= CADENCE_MIN_GAPS)

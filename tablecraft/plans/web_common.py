@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablecraft.functions.web import host_key, utc_date
-from tablecraft.operators.dedup import dedup_by_key, distinct_events
+from tablecraft.operators.dedup import dedup_by_key, distinct_events, distinct_rows
 from tablecraft.sources import read_table
 
 # Span of the click data and the as-of date of the daily snapshots.
@@ -26,6 +26,16 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("host", host_key()).withColumn("date", utc_date()))
 
 
+def event_values(web_events: DataFrame, **values: Column) -> DataFrame:
+    """The given expressions over each distinct event (redeliveries collapsed).
+
+    Only these values and a fingerprint of the event are shuffled, not its URLs, agents and payload.
+    """
+    named = {f"_{name}": value for name, value in values.items()}
+    timed = web_events.where(F.col("event_time").isNotNull()).withColumns(named)
+    return distinct_rows(timed, list(named), ignore=["received_at", *named]).toDF(*values)
+
+
 def signed_in_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of signed-in users with an event time (repeats kept), with their UTC date."""
     return (raw_events(spark, tables_dir)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tablecraft.functions.bits import any_bit_in, bit_string, datelist_bitmap
 from tablecraft.functions.web import utc_date
 from tablecraft.operators.cumulate import (active_days, as_date, datelist_backfill, monthly_slots,
-                                           monthly_slots_step, run_datelist_day)
+                                           monthly_slots_step, run_datelist_day, write_snapshots)
 from tablecraft.operators.skew import heaviest_keys, salted_join
-from tablecraft.plans.web_common import (AS_OF, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, SQL_SIGNED_IN,
+from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, SQL_SIGNED_IN,
                                          calendar, device_lookup, events, raw_events, signed_in_rows,
                                          with_device_attrs)
 from tablecraft.runtime import new_run_dir
@@ -25,11 +25,10 @@ DAY = dt.timedelta(days=1)
 
 
 def _datelist_table(spark: SparkSession, job: str, days: DataFrame, keys: list[str], list_col: str,
-                    newest_first: bool, as_of: dt.date = AS_OF) -> DataFrame:
-    """Seed the table with the backfill for ``as_of - 1``, run the daily job for ``as_of``, read it."""
+                    newest_first: bool, start: dt.date = SPAN_START, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write every snapshot from ``start`` to the day before ``as_of``, run the daily job for ``as_of``, read it."""
     path = new_run_dir(spark, job) + "/" + job
-    seed = datelist_backfill(days, keys, as_of - DAY, list_col, newest_first)
-    overwrite_partitions(seed, path, ["date"])
+    write_snapshots(path, days, keys, start, as_of - DAY, list_col, newest_first)
     run_datelist_day(spark, path, days, keys, as_of, list_col, newest_first)
     return spark.read.parquet(path).where(F.col("date") == as_date(as_of)).select(*keys, list_col, "date")
 
@@ -41,10 +40,11 @@ def user_browser_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_days(rows, ["user_id", "browser_type"])
 
 
-def user_devices_cumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_devices_cumulated(spark: SparkSession, tables_dir: str, start: dt.date = SPAN_START,
+                           as_of: dt.date = AS_OF) -> DataFrame:
     """Per (user, browser type): active dates newest first, snapshot as of the last day."""
     return _datelist_table(spark, "user_devices_cumulated", user_browser_days(spark, tables_dir),
-                           ["user_id", "browser_type"], "dates_active", newest_first=True)
+                           ["user_id", "browser_type"], "dates_active", True, start, as_of)
 
 
 def user_devices_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -79,11 +79,50 @@ def user_browser_datelist_map(spark: SparkSession, tables_dir: str) -> DataFrame
     ).select("user_id", "browser_dates", "date")
 
 
-def hosts_cumulated(spark: SparkSession, tables_dir: str) -> DataFrame:
+def host_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (lower-cased host, date) traffic."""
+    return active_days(signed_any_rows(spark, tables_dir).select(F.lower("host").alias("host"), "date"), ["host"])
+
+
+def hosts_cumulated(spark: SparkSession, tables_dir: str, start: dt.date = SPAN_START,
+                    as_of: dt.date = AS_OF) -> DataFrame:
     """Per lower-cased host: dates with traffic, newest first, as of the last day."""
-    rows = (signed_any_rows(spark, tables_dir).select(F.lower("host").alias("host"), "date"))
-    return _datelist_table(spark, "hosts_cumulated", active_days(rows, ["host"]), ["host"],
-                           "host_activity_datelist", newest_first=True)
+    return _datelist_table(spark, "hosts_cumulated", host_days(spark, tables_dir), ["host"],
+                           "host_activity_datelist", True, start, as_of)
+
+
+def snapshot_report(spark: SparkSession, path: str, name: str, list_col: str, start: dt.date,
+                    end: dt.date) -> DataFrame:
+    """Per date of the range, the rows of its stored snapshot, those active that day and all dates listed."""
+    stored = spark.read.parquet(path).where(F.col("date").between(as_date(start), as_date(end)))
+    per_date = stored.groupBy("date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.array_contains(list_col, F.col("date"))).alias("active_rows"),
+        F.sum(F.size(list_col)).alias("listed_dates"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "active_rows", "listed_dates")]
+    return calendar(spark, start, end).join(per_date, "date", "left").select(
+        F.lit(name).alias("snapshot_table"), "date", *counts)
+
+
+def activity_snapshots_backfill(spark: SparkSession, tables_dir: str, start_date: dt.date | None = None,
+                                end_date: dt.date | None = None, folder: str | None = None) -> DataFrame:
+    """Build the user-browser and host activity tables for every date of a range, and report what was written.
+
+    The range defaults to the dates of the events.  ``folder`` holds the two tables; a range that is
+    run again there replaces its own partitions only.  By default each run has a folder of its own.
+    """
+    hosts = host_days(spark, tables_dir)
+    if start_date is None or end_date is None:
+        first, last = hosts.agg(F.min("date"), F.max("date")).first()
+        start_date, end_date = start_date or first or AS_OF, end_date or last or AS_OF
+    root = folder or new_run_dir(spark, "activity_snapshots")
+    reports = []
+    for name, days, keys, list_col in (
+            ("user_devices", user_browser_days(spark, tables_dir), ["user_id", "browser_type"], "dates_active"),
+            ("hosts", hosts, ["host"], "host_activity_datelist")):
+        write_snapshots(f"{root}/{name}", days, keys, start_date, end_date, list_col, newest_first=True)
+        reports.append(snapshot_report(spark, f"{root}/{name}", name, list_col, start_date, end_date))
+    return reports[0].unionByName(reports[1])
 
 
 def signed_any_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,3 +328,16 @@ f AS (SELECT user_id, min(date) AS first_seen_date FROM si GROUP BY user_id)
 SELECT si.user_id, si.event_time, si.url, f.first_seen_date, (si.date - f.first_seen_date)::INT AS days_since_first_seen
 FROM si JOIN f USING (user_id)
 """
+
+ACTIVITY_SNAPSHOTS_BACKFILL_SQL = f"WITH {SQL_SIGNED_IN}, {SQL_DEVICES}," + """
+a AS (SELECT (event_time AT TIME ZONE 'UTC')::DATE AS date, lower(host) AS host FROM web_events WHERE event_time IS NOT NULL),
+k AS (SELECT DISTINCT 'hosts' AS t, host AS k, date FROM a
+      UNION ALL
+      SELECT DISTINCT 'user_devices', user_id || ' ' || coalesce(dv.browser_type, 'unknown'), si.date
+      FROM si LEFT JOIN dv USING (device_id)),
+cal AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM a)
+SELECT t.t AS snapshot_table, cal.date, count(DISTINCT k.k) AS row_count,
+       count(*) FILTER (k.date = cal.date) AS active_rows, count(k.k) AS listed_dates
+FROM cal CROSS JOIN (VALUES ('hosts'), ('user_devices')) t(t) LEFT JOIN k ON k.t = t.t AND k.date <= cal.date
+GROUP BY ALL
+"""

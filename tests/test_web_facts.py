@@ -44,3 +44,44 @@ def test_oldest_first_append_example(spark):
     out = datelist_step(prev, today, ["user_id"], dt.date(2023, 1, 31), "dates_active", False).collect()
     assert out[0].dates_active == [dt.date(2023, 1, 30), dt.date(2023, 1, 31)]
     assert out[0].date == dt.date(2023, 1, 31)
+
+
+def test_snapshot_backfill_matches_sql(spark, small):
+    assert_matches_sql(w.activity_snapshots_backfill(spark, small), small, w.ACTIVITY_SNAPSHOTS_BACKFILL_SQL)
+
+
+def test_narrower_range_replaces_its_own_partitions(spark, small, tmp_path):
+    folder = str(tmp_path)
+    first = w.activity_snapshots_backfill(spark, small, dt.date(2022, 12, 30), dt.date(2023, 1, 9), folder).collect()
+    assert {r.row_count for r in first if r.date.year == 2022} == {0} and len(first) == 22
+    kept = {f for f in spark.read.parquet(f"{folder}/hosts").inputFiles() if "=2023-01-05" not in f}
+    again = w.activity_snapshots_backfill(spark, small, dt.date(2023, 1, 5), dt.date(2023, 1, 5), folder).collect()
+    assert len(again) == 2 and set(again) <= set(first)
+    assert kept == {f for f in spark.read.parquet(f"{folder}/hosts").inputFiles() if "=2023-01-05" not in f}
+
+
+def test_every_snapshot_date_has_its_partition(spark, small):
+    days = w.host_days(spark, small)
+    path = w.new_run_dir(spark, "snapshots_test")
+    span = dt.date(2023, 1, 1), dt.date(2023, 3, 31)
+    w.write_snapshots(path, days, ["host"], *span, "dates", True)
+    stored = spark.read.parquet(path)
+    assert stored.select("date").distinct().count() == 90
+    for day in (dt.date(2023, 1, 1), dt.date(2023, 2, 14)):
+        want = datelist_backfill(days, ["host"], day, "dates", True)
+        got = stored.where(F.col("date") == F.lit(day)).select(*want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_site_hits_job_writes_the_run_date_alone(spark, tmp_path):
+    # Made-up visits: user 1 twice and user 2 once on the run date, user 1 once on the day after.
+    from tablecraft.sources.schemas import WEB_EVENTS
+
+    times = [(1, 3), (1, 3), (2, 3), (1, 4)]
+    rows = [(u, None, "1.1.1.1", "h", "u", None, None, dt.datetime(2023, 1, d, 12), dt.datetime(2023, 1, d, 12), "{}") for u, d in times]
+    spark.createDataFrame(rows, WEB_EVENTS).write.parquet(f"{tmp_path}/web_events.parquet")
+    for day in (3, 3, 4):
+        w.run_daily_site_hits(spark, str(tmp_path), f"{tmp_path}/hits", dt.date(2023, 1, day))
+    got = {(r.user_id, r.date.day): (r.month_start, r.metric_name, r.metric_array) for r in spark.read.parquet(f"{tmp_path}/hits").collect()}
+    start = dt.date(2023, 1, 1), "site_hits"
+    assert got == {(1, 3): (*start, [0.0, 0.0, 2.0]), (2, 3): (*start, [0.0, 0.0, 1.0]), (1, 4): (*start, [0.0, 0.0, 0.0, 1.0])}
