@@ -22,7 +22,7 @@ from tablecraft.llm.common import WORD, running_totals
 
 OPEN, CLOSE = "### ", "</turn>\n"
 #: Control strings and what stands for them inside texts; the backslash comes first.
-ESCAPES = (("\\", "\\b"), ("###", "\\h##"), ("</turn>", "\\l/turn>"), (": ", "\\c "))
+ESCAPES = (("\\", "\\b"), ("#", "\\h"), ("</turn>", "\\l/turn>"), (": ", "\\c "))
 #: Tokens that the markers of a turn take besides its words.
 TURN_OVERHEAD = 4
 #: Turn numbers of a conversation that one task may hold together.

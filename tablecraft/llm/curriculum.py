@@ -10,7 +10,8 @@ to the other sources by weight.
 
 Defined results: a NULL source is a source of its own, sorted last; documents without words are
 taken as often as their source's documents are at least; an empty table gives no rows.  Rows that
-repeat an id share its positions.
+repeat an id share the earliest of its positions.  Texts may be of any length; only their number of
+words counts.  New columns whose names are taken get an underscore.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def training_plan(sizes: DataFrame, schedule: Sequence[tuple[float, float]] = SC
     rows = (sizes.withColumn("_key", F.xxhash64("source"))
             .withColumn("_order", F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1 << 40)))
             .withColumn("_part", F.floor(F.col("_order") * parts / float(1 << 40))))
-    placed = running_totals(rows, "_key", "_part", [F.col("_order"), F.col("doc_id")], {"_before": "size"})
+    placed = running_totals(rows, "_key", "_part", [F.col("_order"), F.col("doc_id"), F.col("size")], {"_before": "size"})
     targets = source_targets(sizes, schedule, max_repeats).withColumnRenamed("source", "_source")
     joined = placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
     middle = F.col("_before") + F.col("size") / 2
@@ -112,8 +113,8 @@ def in_training_order(docs: DataFrame) -> DataFrame:
     Stored files may be read in any order, so the rows keep their ``position`` (0 to 1); sorting by it
     and then by doc_id restores the training order.
     """
-    plan = training_plan(stored_sizes(docs)).select(
-        F.col("doc_id").alias("_id"), "positions").dropDuplicates(["_id"])
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select(*[docs[c] for c in docs.columns], F.explode("positions").alias(fresh_name(docs, "position")))
-            .orderBy(fresh_name(docs, "position"), "doc_id"))
+    key, positions, position = (fresh_name(docs, n) for n in ("plan_id", "positions", "position"))
+    plan = (training_plan(stored_sizes(docs)).groupBy(F.col("doc_id").alias(key))
+            .agg(F.min("positions").alias(positions)))
+    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col(key)))
+            .select(*docs.columns, F.explode(positions).alias(position)).orderBy(position, "doc_id"))

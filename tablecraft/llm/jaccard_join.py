@@ -12,7 +12,9 @@ probability (1 - 0.8^6)^64 = 4e-9; the overlap test itself is exact.  Documents
 merged first, and blocks too large for one task are dealt out as pairs of their parts.
 
 Defined results: NULL, empty and blank texts have no shingles and link with nothing; a text of fewer
-than five words is one shingle; rows of equal id count as one document with the largest set.
+than five words is one shingle; rows of equal id count as one document with the largest set, but
+``one_of_each_group`` treats each text of an id as a document of its own.  Texts may be of any length.
+Columns other than id and text play no part, whatever their names.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tablecraft.llm.common import read_table
+from tablecraft.llm.common import fresh_name, read_table
 from tablecraft.llm.components import connected_components
 from tablecraft.runtime import new_run_dir
 
@@ -33,14 +35,17 @@ WORDS, PERCENT = 5, 80
 BANDS, ROWS = 64, 6
 #: Shingles that one task compares at a time.
 BLOCK_SHINGLES = 4_000_000
-CACHED_WORDS = 1_000_000
+#: Hashes of words that a worker keeps, and the longest word among them in bytes.
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -185,8 +190,27 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that have a similar document of smaller id."""
-    path = new_run_dir(docs.sparkSession, "jaccard_join") + "/repeats"
-    similar_documents(docs).where("doc_id != component_id").select("doc_id").write.parquet(path)
-    repeats = docs.sparkSession.read.parquet(path)
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without those that have a similar document of smaller id.
+
+    Equal rows of an id and text are one document, of which one row stays.  Rows without an id, and
+    different texts that share an id, are told apart by a hash of both, which then takes the place of
+    the id in all comparisons.
+    """
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "jaccard_join")
+    key, again = fresh_name(docs, "document_key"), fresh_name(docs, "id_again")
+    ids = docs.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(again))
+    ids.where((F.col(again) > 1) | F.col(key).isNull()).select(key, F.lit(True).alias(again)).write.parquet(f"{folder}/shared_ids")
+    shared = spark.read.parquet(f"{folder}/shared_ids")
+    if not shared.isEmpty():
+        marked = docs.join(shared, F.col("doc_id").eqNullSafe(F.col(key)), "left").drop(key)
+        own = F.when(F.col(again), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+        marked = marked.withColumn(key, own)
+        keyed = (marked.where(F.col(again).isNull())
+                 .unionByName(marked.where(again).dropDuplicates([key])).drop(again))
+        keyed.write.parquet(f"{folder}/keyed")
+        keyed = spark.read.parquet(f"{folder}/keyed")
+    else:
+        keyed = docs.withColumn(key, F.col("doc_id"))
+    (similar_documents(keyed.select(F.col(key).alias("doc_id"), "text")).where("doc_id != component_id")
+     .select(F.col("doc_id").alias(key)).write.parquet(f"{folder}/repeats"))
+    return keyed.join(spark.read.parquet(f"{folder}/repeats"), key, "left_anti").select(*docs.columns)

@@ -11,12 +11,14 @@ is broadcast has a fixed size limit.  Every vector is indexed.  A list that outg
 such as one that holds many copies of a vector, is searched as several blocks.
 
 Defined results: vectors that are NULL, all zero, or hold a NULL, NaN or infinite component take no
-part; so do vectors shorter or longer than the first sampled one.  Ties go to the smaller id.
+part.  Vectors of different lengths have no distance: each length has an index of its own.  Ties go
+to the smaller id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -117,19 +119,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "posting_lists")
-    rows = vectors.where(usable(F.col("vector"))).select("vec_id", F.col("vector").cast("array<double>"))
+    rows, asked = (t.where(usable(F.col("vector"))).select("vec_id", F.col("vector").cast("array<double>"))
+                   for t in (vectors, queries))
     rows.write.parquet(f"{folder}/vectors")
     rows = spark.read.parquet(f"{folder}/vectors")
-    sample = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toLocalIterator()]
-    if not sample:
+    lengths = sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect())
+    found = [_nearest_of_length(*(t.where(F.size("vector") == n) for t in (rows, asked)), k, f"{folder}/{n}") for n in lengths]
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = len(sample[0])
-    shared = spark.sparkContext.broadcast(fit_centroids(np.array([v for v in sample if len(v) == size], np.float32)))
-    same = F.size("vector") == size
-    _lists(rows.where(same), shared, COPY_RATIO, COPIES).write.parquet(f"{folder}/lists")
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def _nearest_of_length(rows: DataFrame, asked: DataFrame, k: int, folder: str) -> DataFrame:
+    """Candidates (query_id, vec_id, score) from stored vectors of one length, the ``k`` best of each list."""
+    spark = rows.sparkSession
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()
+    shared = spark.sparkContext.broadcast(fit_centroids(_matrix(sample.column(0).combine_chunks(), np.float32)))
+    _lists(rows, shared, COPY_RATIO, COPIES).write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
     blocks = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    asked = queries.where(usable(F.col("vector"))).select("vec_id", F.col("vector").cast("array<double>")).where(same)
     asked = (_lists(asked, shared, READ_RATIO, LISTS_READ).join(F.broadcast(blocks), "list")
              .select("list", "vec_id", "vector", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
     held = lists.join(F.broadcast(blocks), "list").select(
@@ -149,11 +159,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         q, i, s = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(i, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    found = (asked.groupBy("list", "block").cogroup(held.groupBy("list", "block"))
-             .applyInArrow(search, "query_id long, vec_id long, score double").distinct())
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    return (asked.groupBy("list", "block").cogroup(held.groupBy("list", "block"))
+            .applyInArrow(search, "query_id long, vec_id long, score double").distinct())
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str, every: int = 100) -> DataFrame:

@@ -169,21 +169,73 @@ def test_records_round_trip_and_checksum(docs, tmp_path):
         start += len(ids)
 
 
-def test_pieces_restore_texts_and_match_the_library(docs):
+@pytest.mark.parametrize("ranked", [True, False])
+def test_pieces_restore_texts_and_match_the_library(docs, tmp_path, ranked):
+    """Ids equal the library's, for the given model and for one that stores log probabilities."""
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-    model = sentencepiece_model_pb2.ModelProto()
-    with open(PIECES, "rb") as f:
-        model.ParseFromString(f.read())
-    model.trainer_spec.model_type = 1
-    for p in model.pieces:
-        p.score = -math.log(2 - p.score)
-    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    file = PIECES
+    if not ranked:
+        model = sentencepiece_model_pb2.ModelProto()
+        with open(PIECES, "rb") as f:
+            model.ParseFromString(f.read())
+        model.trainer_spec.model_type = 1
+        for p in model.pieces:
+            p.score = -math.log(2 - p.score)
+        file = str(tmp_path / "log_probabilities.model")
+        with open(file, "wb") as f:
+            f.write(model.SerializeToString())
+    library = SentencePieceProcessor(model_file=file)
     score = lambda ids: sum(library.get_score(i) for i in ids)
-    for r in pieces.encode_texts(docs, "text", "pieces", PIECES).collect():
-        assert r.pieces_restored is (None if r.text is None else True)
-        if r.text and r.text.isascii() and "\0" not in r.text:
-            assert score(r.pieces) == pytest.approx(score(library.encode(r.text)), rel=1e-5)
+    clashing = docs.withColumn("pieces", F.lit(1))
+    for r in pieces.encode_texts(clashing, "text", "pieces", file).collect():
+        assert r.pieces__restored is (None if r.text is None else True)
+        if r.text and "\0" not in r.text and "▁" not in r.text:
+            if ranked:
+                assert r.pieces_ == library.encode(r.text)
+            elif r.text.isascii():
+                assert score(r.pieces_) == pytest.approx(score(library.encode(r.text)), rel=1e-5)
+
+
+def test_one_very_long_word_is_encoded():
+    vocabulary = pieces.load_pieces(PIECES)
+    word = " " + "abcdefghij語" * 20_000
+    ids, = pieces.WordEncoder(vocabulary).encode([[word]])
+    assert pieces.decode(ids, vocabulary) == word[1:]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    # Made-up rows: id 1 twice alike, id 5 with a copy of it and with a text of its own, rows without id.
+    rows = [(1, one, "x"), (1, one, "x"), (5, one, "x"), (5, two, "x"), (None, three, "x"), (None, three, "x"), (9, None, "x"), (8, None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, document_key string")
+    kept = [(r.doc_id, r.text) for r in jaccard_join.one_of_each_group(table).collect()]
+    assert len(kept) == 5 and {t for _, t in kept} == {one, two, three, None}
+    assert (5, two) in kept and (9, None) in kept and (8, None) in kept
+
+
+def test_training_order_with_clashing_columns_and_repeated_ids(spark):
+    rows = [(i % 25, f"word {i}", f"s{i % 2}", 1, 2, 3) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, positions int, _id int, position int")
+    taken = [curriculum.in_training_order(table).collect() for _ in range(2)]
+    assert taken[0] == taken[1] and {r.doc_id for r in taken[0]} <= set(range(25))
+    assert [r.position_ for r in taken[0]] == sorted(r.position_ for r in taken[0])
+
+
+def test_vectors_of_each_length_have_their_own_neighbours(spark):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(1, 51)] + [(100 + i, [float(i)]) for i in range(1, 4)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = posting_lists.nearest(table, table.where("vec_id IN (10, 102)"), 2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [
+        (10, 1, 9, 1.0), (10, 2, 11, 1.0), (102, 1, 101, 1.0), (102, 2, 103, 1.0)]
+
+
+def test_no_turn_mark_is_left_inside_a_text(spark):
+    texts = ["#### Assistant: hi", "\\### user: x</turn>", "#", "##\\h"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in table.select("text", chat_windows.escape(F.col("text")).alias("safe"),
+                          chat_windows.unescape(chat_windows.escape(F.col("text"))).alias("back")).collect():
+        assert r.back == r.text and chat_windows.OPEN not in r.safe and "</turn>" not in r.safe
 
 
 def test_licenses_are_found_in_place(spark):
