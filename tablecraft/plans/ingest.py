@@ -221,7 +221,7 @@ def event_retention_purge(spark: SparkSession, tables_dir: str, as_of: dt.date =
     """
     table = f"{work_database(spark)}.event_retention_" + new_run_dir(spark, "retention").rsplit("/", 1)[-1]
     rows = raw_events(spark, tables_dir).where(F.col("event_time").isNotNull()).withColumn("event_date", utc_date())
-    rows.write.partitionBy("event_date").format("parquet").saveAsTable(table)
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").format("parquet").saveAsTable(table)
     oldest = as_of - dt.timedelta(days=days - 1)
     for part in spark.sql(f"SHOW PARTITIONS {table}").collect():
         value = part[0].split("=", 1)[1]

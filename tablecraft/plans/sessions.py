@@ -6,12 +6,14 @@ minutes; it ends five minutes after its last event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tablecraft.functions.web import host_key
 from tablecraft.operators.quality import check_rows
 from tablecraft.operators.quantiles import exact_percentiles
 from tablecraft.operators.sessions import session_rows
-from tablecraft.plans.web_common import SQL_DEVICES, SQL_EVENTS, device_lookup, events, with_device_attrs
+from tablecraft.plans.web_common import (SQL_DEVICES, SQL_EVENTS, device_lookup, event_values, events, raw_events,
+                                         with_device_attrs)
 from tablecraft.runtime import new_run_dir, shared_dir
 from tablecraft.sources.sinks import export_jdbc, write_clustered, write_parquet
 
@@ -38,9 +40,15 @@ def web_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*SESSION_COLUMNS)
 
 
+def host_sessions(spark: SparkSession, tables_dir: str, wanted: Column) -> DataFrame:
+    """Event counts of the sessions of some hosts.  A session has one host, so others are left out first."""
+    ev = event_values(raw_events(spark, tables_dir), ip=F.col("ip"), host=host_key(), event_time=F.col("event_time"))
+    return session_rows(ev.where(wanted), ["ip", "host"], "event_time", GAP_SECONDS, url=None)
+
+
 def session_avg_by_host_suffix(spark: SparkSession, tables_dir: str, suffix: str = SITE_SUFFIX) -> DataFrame:
     """Mean events per session for each host ending with ``suffix``, plus an 'ALL' row."""
-    sess = web_sessionize(spark, tables_dir).where(F.col("host").endswith(suffix))
+    sess = host_sessions(spark, tables_dir, F.col("host").endswith(suffix))
     g = sess.rollup("host").agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("sessions"),
                                 F.avg("event_count").alias("avg_events_per_session"))
     out = g.select(F.when(F.col("gid") == 1, F.lit("ALL")).otherwise(F.col("host")).alias("host"),
@@ -51,7 +59,7 @@ def session_avg_by_host_suffix(spark: SparkSession, tables_dir: str, suffix: str
 
 def session_compare_hosts(spark: SparkSession, tables_dir: str, hosts=COMPARED_HOSTS) -> DataFrame:
     """Average events per session for the listed hosts, ranked most engaged first."""
-    sess = web_sessionize(spark, tables_dir).where(F.col("host").isin(*hosts))
+    sess = host_sessions(spark, tables_dir, F.col("host").isin(*hosts))
     per = sess.groupBy("host").agg(F.count(F.lit(1)).alias("sessions"),
                                    F.avg("event_count").alias("avg_events_per_session"))
     # At most len(hosts) rows reach this window.

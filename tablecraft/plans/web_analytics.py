@@ -101,20 +101,25 @@ def signup_funnel(spark: SparkSession, tables_dir: str, steps=FUNNEL_STEPS, hot_
     """Users reaching each ordered step at non-decreasing times, with step conversion rates.
 
     Step ``k`` keeps, per user, the earliest step-``k`` hit not before the user's time at
-    step ``k - 1`` (the greedy earliest choice reaches every step any order could).  Each
-    step is one join with a one-row-per-user table; the busiest users are salted, and the
-    per-user minimum is partially aggregated before its shuffle.
+    step ``k - 1`` (the greedy earliest choice reaches every step any order could).  The hits and each
+    step's users are stored, so every step is computed once, however many follow.  The busiest users
+    are salted, and the per-user minimum is partially aggregated before its shuffle.
     """
+    root = new_run_dir(spark, "funnel")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        write_parquet(df, f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     rows = signed_in_rows(spark, tables_dir).select("user_id", "event_time", url_path().alias("path"))
-    rows = rows.where(F.col("path").isin(*steps))
+    rows = stored(rows.where(F.col("path").isin(*steps)), "hits")
     hot = heaviest_keys(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), ["user_id"], "n", hot_keys)
-    reached = rows.where(F.col("path") == steps[0]).groupBy("user_id").agg(F.min("event_time").alias("t"))
+    reached = stored(rows.where(F.col("path") == steps[0]).groupBy("user_id").agg(F.min("event_time").alias("t")), "step_1")
     counts = [reached.agg(F.lit(1).alias("step_no"), F.count(F.lit(1)).alias("users_reached"))]
     for k, step in enumerate(steps[1:], start=2):
         hits = rows.where(F.col("path") == step).select("user_id", F.col("event_time").alias("h"))
         joined = salted_join(hits, reached.withColumnRenamed("t", "prev_t"), ["user_id"], "inner", hot)
-        reached = (joined.where(F.col("h") >= F.col("prev_t")).groupBy("user_id")
-                   .agg(F.min("h").alias("t")))
+        reached = stored(joined.where(F.col("h") >= F.col("prev_t")).groupBy("user_id").agg(F.min("h").alias("t")), f"step_{k}")
         counts.append(reached.agg(F.lit(k).alias("step_no"), F.count(F.lit(1)).alias("users_reached")))
     out = counts[0]
     for c in counts[1:]:

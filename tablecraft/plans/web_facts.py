@@ -207,8 +207,7 @@ def host_daily_hits_from_reduced(spark: SparkSession, tables_dir: str) -> DataFr
         F.coalesce("active_hosts", F.lit(0)).cast("long").alias("active_hosts"))
 
 
-def events_with_user_snapshot(spark: SparkSession, tables_dir: str, hot_keys: int = 64,
-                              salts: int = 32) -> DataFrame:
+def events_with_user_snapshot(spark: SparkSession, tables_dir: str, hot_keys: int = 64) -> DataFrame:
     """Each signed-in event with its user's activity history as of the previous day.
 
     The history as of ``e - 1`` is summarised per (user, active date) with a window over the
@@ -223,22 +222,21 @@ def events_with_user_snapshot(spark: SparkSession, tables_dir: str, hot_keys: in
                           F.lag("date").over(w).alias("last_active_before"))
     hot = heaviest_keys(per_day, ["user_id", "date"], "n", hot_keys)
     joined = salted_join(rows.select("user_id", "date", "event_time", "url"), hist, ["user_id", "date"], "left",
-                         hot, salts)
+                         hot)
     return joined.select("user_id", "event_time", "url",
                          F.coalesce("prior_active_days", F.lit(0)).alias("prior_active_days"), "last_active_before")
 
 
-def events_with_user_first_seen(spark: SparkSession, tables_dir: str, hot_keys: int = 64,
-                                salts: int = 32) -> DataFrame:
+def events_with_user_first_seen(spark: SparkSession, tables_dir: str, hot_keys: int = 64) -> DataFrame:
     """Each signed-in event with its user's first-seen date, joined without a hot-key straggler.
 
     The per-user table carries each user's row count from the same aggregate; the heaviest
-    users' events are salted across ``salts`` tasks, and the result equals the plain join.
+    users' events are spread over as many tasks as their number needs, and the result equals the plain join.
     """
     rows = signed_in_rows(spark, tables_dir).select("user_id", "event_time", "url", "date")
     first = rows.groupBy("user_id").agg(F.min("date").alias("first_seen_date"), F.count(F.lit(1)).alias("n"))
     hot = heaviest_keys(first, ["user_id"], "n", hot_keys)
-    joined = salted_join(rows, first.drop("n"), ["user_id"], "inner", hot, salts)
+    joined = salted_join(rows, first.drop("n"), ["user_id"], "inner", hot)
     return joined.select("user_id", "event_time", "url", "first_seen_date",
                          F.datediff("date", "first_seen_date").alias("days_since_first_seen"))
 

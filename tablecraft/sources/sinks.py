@@ -52,9 +52,10 @@ def write_sorted(df: DataFrame, path: str, partitions: int, hash_keys: Sequence[
 def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str) -> None:
     """Store ``df`` as a catalog table in ``buckets`` buckets on ``key``, sorted by ``key``.
 
-    Tables bucketed the same way on the join key are joined without an exchange.
+    Tables bucketed the same way on the join key are joined without an exchange.  Rows are dealt to
+    one task per bucket first, which then writes a single file.
     """
-    (df.write.mode("overwrite")
+    (df.repartition(buckets, key).write.mode("overwrite")
        .bucketBy(buckets, key).sortBy(key)
        .option("path", path)
        .format("parquet")

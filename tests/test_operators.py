@@ -19,9 +19,9 @@ def test_salted_join_equals_plain_join(spark):
     facts = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 1), (2, 1), (None, 3), (9, 4)],
                                   "k long, v long")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
-    hot = heaviest_keys(facts.groupBy("k").agg(F.count(F.lit(1)).alias("n")), ["k"], "n", 2)
+    hot = heaviest_keys(facts.groupBy("k").agg(F.count(F.lit(1)).alias("n")), ["k"], "n", 2, rows_per_salt=7)
     for how in ("inner", "left"):
-        _same(salted_join(facts, dim, ["k"], how, hot, salts=7).select("k", "v", "name"),
+        _same(salted_join(facts, dim, ["k"], how, hot).select("k", "v", "name"),
               facts.join(dim, "k", how).select("k", "v", "name"))
 
 
