@@ -15,3 +15,9 @@ def merge_batch_and_speed(batch: DataFrame, speed: DataFrame, cutoff: dt.date, d
     old = batch.where(F.col(date_col) < F.lit(cutoff)).withColumn("source", F.lit("batch"))
     new = speed.where(F.col(date_col) >= F.lit(cutoff)).withColumn("source", F.lit("speed"))
     return old.unionByName(new)
+
+
+def with_peaks(windows: DataFrame, key: str = "host", value: str = "hits") -> DataFrame:
+    """Mark the windows in which a key's ``value`` is the highest of all its windows; ties are all peaks."""
+    top = windows.groupBy(key).agg(F.max(value).alias("_top"))
+    return windows.join(top, key).withColumn("is_peak", F.col(value) == F.col("_top")).drop("_top")

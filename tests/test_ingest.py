@@ -1,9 +1,11 @@
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.plans import ingest as g
+from tablecraft.sources import read_table
 from tests.oracle import assert_matches_sql, duckdb_rows
 
 CASES = [
@@ -48,7 +50,6 @@ def test_sample_estimate_within_bound(spark, data_root):
 
 
 def test_reload_leaves_other_partitions_untouched(spark, small):
-    import datetime as dt
     from tablecraft.runtime import new_run_dir
     root = new_run_dir(spark, "reload_test")
     g.load_events(spark, small, f"{root}/e", f"{root}/q")
@@ -77,7 +78,6 @@ def test_retention_deletes_old_partition_folders(spark, small):
 
 
 def test_rerunning_an_arrival_hour_changes_nothing(spark, small):
-    import datetime as dt
     from tablecraft.runtime import new_run_dir
 
     raw = g.raw_events(spark, small)
@@ -90,3 +90,14 @@ def test_rerunning_an_arrival_hour_changes_nothing(spark, small):
     assert once == twice and once
     assert {r.arrival_hour for r in spark.read.parquet(path).select("arrival_hour").distinct().collect()} == {
         "2023-02-14-10"}
+
+
+def test_devices_merged_day_by_day_equal_one_batch(spark, small):
+    activity = g.device_day_activity(read_table(spark, small, "web_events"))
+    days = [dt.date(2023, 1, d) for d in range(1, 6)]
+    table = g.device_batch(activity.where(F.col("date") == F.lit(days[0])))
+    for day in days[1:]:
+        for _ in range(2):  # a day that is merged again changes nothing
+            table = spark.createDataFrame(g.merge_device_day(table, activity, day).toArrow())
+    want = g.device_batch(activity.where(F.col("date") <= F.lit(days[-1])))
+    assert table.exceptAll(want).isEmpty() and want.exceptAll(table).isEmpty() and want.count() > 10

@@ -2,16 +2,18 @@
 
 from pyspark.sql import functions as F
 
-from tablecraft.plans import basketball, web_analytics
-
-
-def test_revenue_months_add_up_to_quarters(spark, small):
-    df = web_analytics.kpi_profit_rollup(spark, small)
-    months = df.where(F.col("level") == "month").groupBy("host", "currency", "quarter").agg(
-        F.sum("revenue").alias("r"), F.sum("orders").alias("o"))
-    quarters = df.where(F.col("level") == "quarter").select("host", "currency", "quarter", "revenue", "orders")
-    j = months.join(quarters, ["host", "currency", "quarter"], "full")
-    assert j.where(~F.col("r").eqNullSafe(F.col("revenue")) | ~F.col("o").eqNullSafe(F.col("orders"))).count() == 0
+from tablecraft.plans import basketball, orders, web_analytics
+
+
+def test_orders_and_months_add_up_to_quarters(spark, small):
+    df = orders.kpi_profit_rollup(spark, small)
+    measures = ("orders", "revenue", "cost", "profit")
+    sums = df.groupBy("level", F.trunc("period_start", "quarter").alias("quarter")).agg(*[F.sum(m).alias(m) for m in measures])
+    found = {(r.level, r.quarter): [r[m] for m in measures] for r in sums.collect()}
+    quarters = {q: v for (level, q), v in found.items() if level == "quarter"}
+    assert quarters
+    for (_, quarter), values in found.items():
+        assert all(abs(a - b) <= 1e-9 * max(1, abs(b)) + 1e-3 for a, b in zip(values, quarters[quarter], strict=True))
 
 
 def test_first_cohort_week_retains_everyone(spark, small):

@@ -53,3 +53,10 @@ def test_continuous_run_processes_available_files(spark, tmp_path):
         q.stop()
     rows = spark.read.parquet(str(tmp_path / "sink")).collect()
     assert len(rows) == 2 and {r.device_type for r in rows} == {"Desktop"}
+
+
+def test_equal_highest_windows_are_all_peaks(spark):
+    from tablecraft.streaming.serving import with_peaks
+
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, 5), ("a", 3, 4), ("b", 1, 1)], "host string, w int, hits long")
+    assert {(r.host, r.w) for r in with_peaks(rows).collect() if r.is_peak} == {("a", 1), ("a", 2), ("b", 1)}
