@@ -6,130 +6,171 @@ words so far gives the probabilities of ``CLASSES`` classes for the next word, a
 
     P(word | before) = P(word) * sum over classes of P(class | before) * P(class | word) / P(class)
 
-where P(word) is the corpus frequency.  P(class) is the mean of P(class | word) over all modelled
-words by frequency, so that the probabilities sum to one exactly as the frequencies do.  Training
-maximizes the mean logarithm of the second factor: what the words before tell about the next one.
+where P(word) is the corpus frequency.  P(class) is the mean of P(class | word) over all counted words
+by frequency, so that the probabilities sum to one exactly as the frequencies do.  Training maximizes
+the mean logarithm of the second factor: what the words before tell about the next one.
+
+All weights are one matrix: a row for each subword id, then ``OUTPUT_ROWS`` that hold the output layer.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
-WIDTH, CLASSES = 16, 8
+WIDTH, CLASSES = 8, 8
 #: Words in a window, and how many of them at its start were scored by the window before.
 WINDOW, CONTEXT = 32, 8
+ROW = 3 * WIDTH + CLASSES
+OUTPUT_ROWS = -(-(WIDTH + 1) * CLASSES // ROW)
+#: Windows in a training step, and the length of its first move.
+BATCH, RATE = 128, 0.3
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
-class Model(NamedTuple):
-    """Per word: scaled query, key, value and a one (row -1: no information), P(class | word) / P(class)."""
-
-    parts: np.ndarray
-    classes: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
-
-
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(-1, keepdims=True))
     return e / e.sum(-1, keepdims=True)
 
 
-def _means(table: np.ndarray, ids: list[np.ndarray]) -> np.ndarray:
-    sizes = np.array([len(i) for i in ids])
-    return np.add.reduceat(table[np.concatenate(ids)], np.cumsum(sizes) - sizes) / sizes[:, None]
+def _output(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The output layer and its bias, as views."""
+    flat = weights[-OUTPUT_ROWS:].reshape(-1)
+    return flat[:WIDTH * CLASSES].reshape(WIDTH, CLASSES), flat[WIDTH * CLASSES:(WIDTH + 1) * CLASSES]
 
 
-def train(windows: np.ndarray, ids: list[np.ndarray], frequency: np.ndarray, steps: int = 400, batch: int = 48,
-          rate: float = 0.02, seed: int = 0) -> Model:
-    """Fit to ``windows`` of ``WINDOW`` + 1 word numbers; -1 marks words outside the model and padding.
+def first_weights(n_ids: int, seed: int = 0) -> np.ndarray:
+    weights = np.random.default_rng(seed).normal(0, 1, (n_ids + OUTPUT_ROWS, ROW)).astype(np.float32)
+    out, bias = _output(weights)
+    out *= 0.3
+    bias[:] = 0
+    return weights
 
-    ``ids`` are the subword ids of each word, ``frequency`` its count.
-    """
-    rng = np.random.default_rng(seed)
-    used, flat = np.unique(np.concatenate(ids), return_inverse=True)
-    sizes = np.array([len(i) for i in ids])
-    ids = np.split(flat, np.cumsum(sizes)[:-1])
-    d, scale = WIDTH, WIDTH**-0.5
-    weights = {"table": rng.normal(0, 1, (len(used), 3 * d + CLASSES)).astype(np.float32),
-               "out": rng.normal(0, 0.3, (d, CLASSES)).astype(np.float32), "bias": np.zeros(CLASSES, np.float32)}
-    moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in weights.items()}
-    for step in range(1, steps + 1 if len(windows) else 1):
-        rows = windows[rng.integers(0, len(windows), batch)]
-        seen, at = np.unique(np.append(rows.ravel(), -1), return_inverse=True)
+
+def _sums(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the values of each index below ``n``."""
+    width = values.shape[1]
+    places = index[:, None] * width + np.arange(width)
+    return np.bincount(places.ravel(), values.ravel(), n * width).reshape(n, width).astype(np.float32)
+
+
+def word_parts(weights: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The parts of words whose subword ids follow each other in ``ids``, ``sizes`` for each word."""
+    return _sums(np.repeat(np.arange(len(sizes)), sizes), weights[ids], len(sizes)) / sizes[:, None].astype(np.float32)
+
+
+def class_shares(parts: np.ndarray) -> np.ndarray:
+    """P(class | word)."""
+    return _softmax(parts[:, 3 * WIDTH:])
+
+
+def _windows(sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts laid end to end: the text of each, its number in the text, the text's first place."""
+    count = 1 + np.maximum(0, -(-(sizes - WINDOW) // step))
+    text = np.repeat(np.arange(len(sizes)), count)
+    return text, np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count), (np.cumsum(sizes) - sizes)[text]
+
+
+class Learner:
+    """Weights that learn from texts by adaptive gradient steps; ``uses`` counts the steps of each row."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.squares = weights.copy(), np.zeros_like(weights)
+        self.uses = np.zeros(len(weights), np.float32)
+        self.rng = np.random.default_rng(0)
+
+    def _move(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
+        self.squares[rows] += gradient * gradient
+        self.weights[rows] -= RATE * gradient / (np.sqrt(self.squares[rows]) + 1e-10)
+        self.uses[rows] += 1
+
+    def learn(self, words: np.ndarray, sizes: np.ndarray, spelling: Spelling) -> None:
+        """Learn each word of each text once.  ``words`` holds the texts end to end, each ending in its mark."""
+        text, turn, first = _windows(sizes, WINDOW)
+        stream = np.concatenate([words[-1:], words, np.full(WINDOW, -1)])
+        place = turn[:, None] * WINDOW + np.arange(WINDOW + 1)
+        rows = np.where(place <= sizes[text][:, None], stream[first[:, None] + place], -1)
+        for part in np.array_split(self.rng.permutation(len(rows)), -(-len(rows) // BATCH)):
+            self._step(rows[part], spelling)
+
+    def _step(self, rows: np.ndarray, spelling: Spelling) -> None:
+        d, scale = WIDTH, np.float32(WIDTH**-0.5)
+        seen, at = np.unique(np.append(rows, -1), return_inverse=True)
         at = at[:-1].reshape(rows.shape)
-        own = [ids[w] for w in seen[1:]]
-        if not own:
-            break
-        x = np.vstack([np.zeros((1, 3 * d + CLASSES), np.float32), _means(weights["table"], own)])
-        q, k, v = (x[at[:, :-1], i * d:(i + 1) * d] for i in range(3))
+        ids, sizes = spelling.ids(seen[1:])
+        x = np.vstack([np.zeros((1, ROW), np.float32), word_parts(self.weights, ids, sizes)])
+        out, bias = _output(self.weights)
+        q, k, v = np.split(x[at[:, :-1], :3 * d], 3, -1)
         a = np.exp(np.clip(q @ k.transpose(0, 2, 1) * scale, -30, 30)) * _CAUSAL
         a /= a.sum(-1, keepdims=True)
         o = a @ v
-        pi = _softmax(o @ weights["out"] + weights["bias"])
-        real = (rows[:, 1:] >= 0)[..., None]
-        n = max(1, real.sum())
-        r = _softmax(x[at[:, 1:], 3 * d:])
-        mean = (r * real).sum((0, 1)) / n + 1e-6
+        pi = _softmax(o @ out + bias)
+        real = (rows[:, 1:] >= 0)[..., None].astype(np.float32)
+        n = np.float32(real.sum())
+        r = _softmax(x[:, 3 * d:])[at[:, 1:]]
+        mean = (r * real).sum((0, 1)) / n + np.float32(1e-6)
         gain = (pi * r / mean).sum(-1, keepdims=True)
         share = pi * r / mean / gain * real
         d_logit = (pi * real - share) / n
         d_r = (-pi / (mean * gain) + share.sum((0, 1)) / n / mean) * real / n
         d_class = r * (d_r - (r * d_r).sum(-1, keepdims=True))
-        d_o = d_logit @ weights["out"].T
+        d_o = d_logit @ out.T
         d_a = d_o @ v.transpose(0, 2, 1)
         d_s = a * (d_a - (a * d_a).sum(-1, keepdims=True)) * scale
-        d_x = np.zeros_like(x)
-        np.add.at(d_x, at[:, :-1], np.concatenate(
-            [d_s @ k, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_o, np.zeros_like(d_class)], -1))
-        np.add.at(d_x[:, 3 * d:], at[:, 1:], d_class)
-        grads = {"table": np.zeros_like(weights["table"]), "out": np.einsum("bld,blc->dc", o, d_logit),
-                 "bias": d_logit.sum((0, 1))}
-        lengths = np.array([len(i) for i in own])
-        np.add.at(grads["table"], np.concatenate(own), np.repeat(d_x[1:] / lengths[:, None], lengths, 0))
-        for name, g in grads.items():
-            first, second = moments[name]
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
-            weights[name] -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    x = _means(weights["table"], ids)
-    classes = _softmax(x[:, 3 * d:])
-    classes /= (classes * (frequency / frequency.sum())[:, None]).sum(0)
-    q, k, v = (np.vstack([x[:, i * d:(i + 1) * d], np.zeros((1, d))]) for i in range(3))
-    # Exponents stay in range without a test for each pair of words.
-    q, k = (m / np.maximum(1, np.linalg.norm(m, axis=1, keepdims=True) / 10) for m in (q, k))
-    parts = np.concatenate([q * scale, k, v, np.ones((len(v), 1))], 1)
-    return Model(parts.astype(np.float32), classes.astype(np.float32), weights["out"], weights["bias"])
+        d_in = np.concatenate([d_s @ k, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_o], -1)
+        d_x = np.hstack([_sums(at[:, :-1].ravel(), d_in.reshape(-1, 3 * d), len(x)),
+                         _sums(at[:, 1:].ravel(), d_class.reshape(-1, CLASSES), len(x))])[1:]
+        used, which = np.unique(ids, return_inverse=True)
+        layer = np.zeros((OUTPUT_ROWS, ROW), np.float32)
+        d_out, d_bias = _output(layer)
+        d_out[:] = o.reshape(-1, d).T @ d_logit.reshape(-1, CLASSES)
+        d_bias[:] = d_logit.sum((0, 1))
+        self._move(used, _sums(which, np.repeat(d_x / sizes[:, None].astype(np.float32), sizes, 0), len(used)))
+        self._move(slice(-OUTPUT_ROWS, None), layer)
+
+
+class Spelling:
+    """The subword ids of numbered words."""
 
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray):
+        self.flat, self.ends = flat, np.cumsum(sizes)
 
-def gains(texts: list[np.ndarray], end: int, model: Model, batch: int = 256) -> np.ndarray:
-    """Per text of word numbers, each ending in ``end``, the sum of log10 P(word | before) / P(word).
+    def __len__(self) -> int:
+        return len(self.ends)
 
-    Long texts are cut into overlapping windows; each word is scored once, in the window that has
-    ``CONTEXT`` words or more before it, or in the first.  Words numbered -1 keep their frequency.
+    def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given words in a row, and how many each word has."""
+        starts = np.append(0, self.ends)[numbers]
+        sizes = self.ends[numbers] - starts
+        return self.flat[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
+def gains(words: np.ndarray, sizes: np.ndarray, parts: np.ndarray, ratios: np.ndarray, weights: np.ndarray,
+          batch: int = 256) -> np.ndarray:
+    """For each word, log10 P(word | before) / P(word).
+
+    ``words`` holds the texts end to end, each ending in its mark, as rows of ``parts`` and of ``ratios``,
+    which is P(class | word) / P(class).  Long texts are cut into overlapping windows; each word is scored
+    once, in the window that has ``CONTEXT`` words or more before it, or in the first.
     """
-    step, total = WINDOW - CONTEXT, np.zeros(len(texts))
-    sizes = np.array([len(t) for t in texts])
-    words = np.concatenate([[end], *[t if k == 0 else np.append(end, t) for k, t in enumerate(texts)], np.full(WINDOW + 1, -1)])
-    first = np.cumsum(sizes + 1) - sizes - 1
-    count = 1 + np.maximum(0, -(-(sizes - WINDOW) // step))
-    owner = np.repeat(np.arange(len(texts)), count)
-    turn = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    for at in range(0, len(owner), batch):
-        who, k = owner[at:at + batch], turn[at:at + batch]
-        place = k[:, None] * step + np.arange(WINDOW)
-        rows = words[first[who][:, None] + place]
-        following = words[first[who][:, None] + place + 1]
-        scored = (place < sizes[who][:, None]) & ((np.arange(WINDOW) >= CONTEXT) | (k == 0)[:, None]) & (following >= 0)
-        q, key, v = np.split(model.parts[rows], (WIDTH, 2 * WIDTH), -1)
-        a = q @ np.ascontiguousarray(key.transpose(0, 2, 1))
+    d, (out, bias) = WIDTH, _output(weights)
+    q, k = parts[:, :d], parts[:, d:2 * d]
+    # Exponents stay in range without a test for each pair of words.
+    q, k = (m / np.maximum(1, np.linalg.norm(m, axis=1, keepdims=True) / 10) for m in (q, k))
+    parts = np.hstack([q * d**-0.5, k, parts[:, 2 * d:3 * d], np.ones((len(parts), 1))]).astype(np.float32)
+    step, total = WINDOW - CONTEXT, np.zeros(len(words))
+    stream = np.concatenate([words[-1:], words, np.repeat(words[-1:], WINDOW)])
+    text, turn, first = _windows(sizes, step)
+    for at in range(0, len(text), batch):
+        turns = turn[at:at + batch, None]
+        place = turns * step + np.arange(WINDOW)
+        scored = (place < sizes[text[at:at + batch]][:, None]) & ((np.arange(WINDOW) >= CONTEXT) | (turns == 0))
+        place += first[at:at + batch, None]
+        q, k, v = np.split(parts[stream[place]], (d, 2 * d), -1)
+        a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         np.exp(a, a)
         a *= _CAUSAL
         o = (a @ v)[scored]
-        pi = _softmax(o[:, :-1] / o[:, -1:] @ model.out + model.bias)
-        better = np.einsum("nc,nc->n", pi, model.classes[following[scored]])
-        i = np.nonzero(scored)[0]
-        total += np.bincount(who[i], np.log10(better), len(texts))
+        pi = _softmax(o[:, :-1] / o[:, -1:] @ out + bias)
+        place = place[scored]
+        total[place] = np.log10(np.einsum("nc,nc->n", pi, ratios[words[place]]))
     return total

@@ -1,12 +1,16 @@
 """LM scoring: the log probability of every text under a self-attention model and word frequencies.
 
-Word counts come from all training texts.  The attention model (``attention_model``) covers the
-``MODELLED`` most frequent words, a fixed bound on what is broadcast, and is trained on windows of at
-most ``SAMPLED`` training texts.  Rarer words keep their corpus frequency; they are joined to the
-counts, so each word of each text is scored.
+Word counts and the attention model (``attention_model``) both come from all training texts.  Each task
+starts from the same weights, learns from its texts, and passes on how far each row of weights moved;
+the moves are averaged, each task counting as often as it used the row.  Before that, one task
+learns from ``FIRST_TEXTS`` texts alone, so that all others agree on what each class stands for.
+
+Only tables of fixed size are broadcast: the weights, one row for each subword id, and the ``COMMON`` most
+frequent words.  Tasks spell every other word as they meet it, and join it to the counts afterwards.
 
 Defined results: a NULL or empty text is one end mark.  Without training texts every token has
-probability one.  Rows of equal id are scored each on its own.
+probability one.  Rows of equal id are scored each on its own.  Very long texts are scored whole, in
+overlapping windows.  Other columns than doc_id, text and held_out are ignored.
 """
 
 from __future__ import annotations
@@ -14,20 +18,27 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablecraft.llm import attention_model as attention
 from tablecraft.llm.common import read_table
-from tablecraft.llm.token_records import WordEncoder
 from tablecraft.runtime import new_run_dir
 
-MODELLED, SAMPLED = 200_000, 2_000
+COMMON, FIRST_TEXTS = 200_000, 2_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 1_000_000
+#: Words for each training task, so that the weights it passes on stay small against the texts it reads.
+TASK_WORDS = 1_000_000
+#: Bytes and number of other words that a task remembers.
+KEPT_BYTES, KEPT_WORDS = 32_000_000, 300_000
+#: Texts handled at once, and rows of weights passed on at once.
+TEXTS, BLOCK = 500, 512
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -54,28 +65,111 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-def _sample_windows(texts: DataFrame, numbers: dict[bytes, int], end: int) -> np.ndarray:
-    """Word numbers of up to four windows from each sampled training text."""
-    picked = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLED)
-    size = attention.WINDOW
+class Speller:
+    """Subword ids of words.  The end mark, an empty word, has the id after the last one of the tokenizer."""
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.end = self.tokenizer.get_vocab_size()
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+
+    def spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has.  Words are encoded one a line."""
+        lines = ["".join(f" {w.decode(errors='replace')}\n" for w in words[i:i + 1000]) for i in range(0, len(words), 1000)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in encoded])
+        feeds = np.flatnonzero(ids == self.line_feed)
+        return ids[ids != self.line_feed], np.diff(feeds, prepend=-1) - 1
+
+
+class Vocabulary(dict):
+    """Numbers of words: the end mark, the common words, then others as they are met."""
+
+    def __init__(self, common: list[bytes], flat: np.ndarray, sizes: np.ndarray, speller: Speller):
+        super().__init__(zip(common, range(len(common)), strict=True))
+        self.common, self.speller = (len(common), flat, sizes), speller
+        self.spelling, self.new, self.kept = attention.Spelling(flat, sizes), [], 0
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+    def read(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The words of the texts, each text ending in its mark; their numbers; and the length of each text."""
+        n, flat, sizes = self.common
+        if self.kept > KEPT_BYTES or len(self) > n + KEPT_WORDS:
+            while len(self) > n:
+                self.popitem()
+            self.spelling, self.kept = attention.Spelling(flat, sizes), 0
+        split = [[*split_words(t), b""] for t in texts]
+        words = list(chain.from_iterable(split))
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            flat, sizes = self.speller.spell(self.new)
+            self.spelling = attention.Spelling(np.append(self.spelling.flat, flat),
+                                               np.append(np.diff(self.spelling.ends, prepend=0), sizes))
+            self.kept += sum(map(len, self.new))
+            self.new = []
+        return words, numbers, np.array([len(s) for s in split])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
+def _vocabulary(shared: Broadcast) -> Vocabulary:
+    common, flat, sizes, tokenizer = shared.value
+    return Vocabulary(common, flat, sizes, Speller(tokenizer))
+
+
+def _learn(texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray) -> np.ndarray:
+    """Weights after one pass over all ``texts``, averaged over its tasks."""
+    start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, learner = _vocabulary(vocabulary), attention.Learner(start.value)
+        for part in _parts(batches):
+            _, numbers, sizes = words.read(part.column(0).to_pylist())
+            learner.learn(numbers, sizes, words.spelling)
+        moved = (learner.weights - start.value).astype(np.float16)
+        for at in range(0, len(moved), BLOCK):
+            yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()), "moved": [moved[at:at + BLOCK].tobytes()],
+                                              "uses": [learner.uses[at:at + BLOCK].tobytes()]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            cut = []
-            for text in batch.column(0).to_pylist():
-                words = [b"", *split_words(text), b""]
-                step = max(size, len(words) // 4)
-                cut += [words[a:a + size + 1] for a in range(0, max(1, len(words) - 1), step)]
-            yield pa.RecordBatch.from_arrays([pa.array(cut, pa.list_(pa.binary()))], names=["words"])
+            for block, moved, uses in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                uses = np.frombuffer(uses, np.float32)[:, None]
+                total, used = sums.get(block, (0, 0))
+                sums[block] = total + np.frombuffer(moved, np.float16).reshape(len(uses), -1) * uses, used + uses
+        for block, (total, used) in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
+                                              "moved": [(total / np.maximum(used, 1)).astype(np.float32).tobytes()]})
 
-    rows = texts.join(F.broadcast(picked), "doc_id", "left_semi").select("text").mapInArrow(run, "words array<binary>")
-    windows = [[end if w == b"" else numbers.get(bytes(w), -1) for w in r.words] for r in rows.toLocalIterator()]
-    return np.array([w + [-1] * (size + 1 - len(w)) for w in windows], np.int64).reshape(-1, size + 1)
+    moves = (texts.select("text").mapInArrow(run, "block int, moved binary, uses binary").repartition("block")
+             .mapInArrow(average, "block int, moved binary").toArrow().sort_by("block"))
+    return weights + np.frombuffer(b"".join(moves.column("moved").to_pylist()), np.float32).reshape(weights.shape)
 
 
-class _Numbers(dict):
-    def __missing__(self, word: bytes) -> int:
-        return -1
+def _class_totals(counted: DataFrame, tokenizer: Broadcast, weights: Broadcast) -> np.ndarray:
+    """Over all counted words, the sum of P(class | word) by frequency."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller, total = Speller(tokenizer.value[-1]), np.zeros(attention.CLASSES)
+        for batch in batches:
+            if batch.num_rows:
+                parts = attention.word_parts(weights.value, *speller.spell(batch.column("word").to_pylist()))
+                total += (batch.column("n").to_numpy() + 1.0) @ attention.class_shares(parts)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["class", "total"])
+
+    rows = counted.select("word", "n").mapInArrow(run, "class int, total double").groupBy("class").agg(F.sum("total"))
+    return np.array([total for _, total in sorted(rows.collect())]) if rows else np.zeros(attention.CLASSES)
 
 
 def score_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -84,6 +178,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (frequencies alone) and score.
     """
     spark = docs.sparkSession
+    share = spark.sparkContext.broadcast
     folder = new_run_dir(spark, "lm_scores")
     training = docs.where(~F.col("held_out"))
     (training.select("text").mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -93,51 +188,58 @@ def score_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     total, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = total + n_texts, kinds + (n_texts > 0)
 
-    top = counted.orderBy(F.desc("n"), "word").limit(MODELLED).toArrow()
-    words, frequency = top.column("word").to_pylist(), np.append(top.column("n").to_numpy(), n_texts)
-    end, numbers = len(words), _Numbers(zip(words, range(len(words)), strict=True))
-    encoder = WordEncoder(tokenizer_file, "I")
-    spelled = [" " + w.decode(errors="replace").replace("\n", " ") for w in words]
-    for at in range(0, len(spelled), 100_000):
-        encoder.learn(set(spelled[at:at + 100_000]))
-    ids = [np.frombuffer(encoder.known[w], np.uint32) for w in spelled] + [np.array([1 << 31], np.uint32)]
-    model = attention.train(_sample_windows(training, numbers, end), ids, frequency + 1.0) if n_texts else None
-    shared = spark.sparkContext.broadcast((words, np.log10(frequency + 1.0), model))
-    del encoder, spelled, ids, top
+    top = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    common, logs = [b"", *top.column("word").to_pylist()], np.log10(np.append(n_texts, top.column("n").to_numpy()) + 1.0)
+    tokenizer = Path(tokenizer_file).read_text()
+    speller = Speller(tokenizer)
+    flat, sizes = speller.spell(common[1:]) if len(common) > 1 else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+    vocabulary = share((common, np.append(np.int32(speller.end), flat), np.append(1, sizes), tokenizer))
+    weights, ratio = attention.first_weights(speller.end + 1), np.ones(attention.CLASSES)
+    if n_texts:
+        first = training.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(FIRST_TEXTS)
+        weights = _learn(training.join(F.broadcast(first), "doc_id", "left_semi").coalesce(1), vocabulary, weights)
+        weights = _learn(training.coalesce(-(-total // TASK_WORDS)), vocabulary, weights)
+        mark = attention.class_shares(weights[speller.end:speller.end + 1])[0]
+        ratio = (total + kinds) / (_class_totals(counted, vocabulary, share(weights)) + (n_texts + 1) * mark)
+    model = share((weights, ratio, logs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, logs, model = shared.value
-        numbers = _Numbers(zip(words, range(len(words)), strict=True))
+        vocabulary_, (weights, ratio, logs) = _vocabulary(vocabulary), model.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                split = [split_words(t) for t in part.column("text").to_pylist()]
-                texts = [np.fromiter(map(numbers.__getitem__, s), np.int64, len(s)) for s in split]
-                rare = [[s[i] for i in np.flatnonzero(t < 0).tolist()] for s, t in zip(split, texts, strict=True)]
-                texts = [np.append(t, end) for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(split)), pa.int64()), part.column("doc_id"), part.column("held_out"),
-                     pa.array([len(t) for t in texts], pa.int64()),
-                     pa.array([float(logs[t[t >= 0]].sum()) for t in texts]),
-                     pa.array(attention.gains(texts, end, model) if model else np.zeros(len(texts))),
-                     pa.array(rare, pa.list_(pa.binary()))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "logs", "gain", "rare"])
-                row += len(split)
+        for part in _parts(batches):
+            words, numbers, sizes = vocabulary_.read(part.column("text").to_pylist())
+            seen, at = np.unique(numbers, return_inverse=True)
+            parts = attention.word_parts(weights, *vocabulary_.spelling.ids(seen))
+            gain = attention.gains(at, sizes, parts, attention.class_shares(parts) * ratio, weights) if n_texts else np.zeros(len(at))
+            # Other words may be unknown, which only the join with the counts tells.
+            is_common, starts = numbers < len(logs), np.cumsum(sizes) - sizes
+            other = np.flatnonzero(~is_common)
+            cuts = pa.array(np.append(0, np.cumsum(np.add.reduceat(~is_common, starts, dtype=np.int64))), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(row, row + len(sizes)), pa.int64()), part.column("doc_id"), part.column("held_out"),
+                 pa.array(sizes, pa.int64()),
+                 pa.array(np.add.reduceat(np.where(is_common, logs[np.where(is_common, numbers, 0)], 0), starts)),
+                 pa.array(np.add.reduceat(np.where(is_common, gain, 0), starts)),
+                 pa.ListArray.from_arrays(cuts, pa.array([words[i] for i in other.tolist()], pa.binary())),
+                 pa.ListArray.from_arrays(cuts, pa.array(gain[other], pa.float32()))],
+                names=["row", "doc_id", "held_out", "n_tokens", "logs", "gain", "other", "gains"])
+            row += len(sizes)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text", "held_out")
-     .mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, logs double, gain double, rare array<binary>")
+     .mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, logs double, gain double, "
+                      "other array<binary>, gains array<float>")
      .write.parquet(f"{folder}/texts"))
     scored = spark.read.parquet(f"{folder}/texts")
-    tail = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("k"))
-            .join(counted, "word").groupBy("row")
-            .agg(F.sum("k").alias("known"), F.sum(F.col("k") * F.log10(F.col("n") + 1)).alias("more")))
-    known = F.col("n_tokens") - F.size("rare") + F.coalesce("known", F.lit(0)) if n_texts else F.lit(0).cast("long")
+    tail = (scored.select("row", F.inline(F.arrays_zip("other", "gains"))).groupBy("row", F.col("other").alias("word"))
+            .agg(F.count("*").alias("k"), F.sum("gains").alias("gain")).join(counted, "word").groupBy("row")
+            .agg(F.sum("k").alias("known"), F.sum(F.col("k") * F.log10(F.col("n") + 1)).alias("more"),
+                 F.sum("gain").alias("more_gain")))
+    known = F.col("n_tokens") - F.size("other") + F.coalesce("known", F.lit(0)) if n_texts else F.lit(0).cast("long")
     base = F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + kinds + 1))
     return scored.join(tail, "row", "left").select(
         "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        base.alias("base_score"), (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -304,9 +304,54 @@ def test_scores_match_frequencies_and_context_helps(spark):
     assert out.score.sum() > out.base_score.sum() + 0.1 * out.n_tokens.sum()
 
 
+def _random_model(n_words):
+    weights = attention_model.first_weights(n_words)
+    parts = attention_model.word_parts(weights, np.arange(n_words), np.ones(n_words, int))
+    frequency = np.arange(1, n_words + 1) / (n_words * (n_words + 1) / 2)
+    shares = attention_model.class_shares(parts)
+    return weights, parts, shares / (frequency @ shares), frequency
+
+
+def _plain_gain(before, word, weights, parts, ratios):
+    """The gain of one word after the words before it, by plain loops."""
+    d, c = attention_model.WIDTH, attention_model.CLASSES
+    short = lambda v: v / max(1, np.linalg.norm(v) / 10)
+    query = short(parts[before[-1], :d])
+    attention = np.array([math.exp(query @ short(parts[b, d:2 * d]) / math.sqrt(d)) for b in before])
+    mixed = sum(a * parts[b, 2 * d:3 * d] for a, b in zip(attention / attention.sum(), before, strict=True))
+    output = weights[-attention_model.OUTPUT_ROWS:].ravel()
+    classes = np.exp(mixed @ output[:d * c].reshape(d, c) + output[d * c:(d + 1) * c])
+    return math.log10(classes / classes.sum() @ ratios[word])
+
+
 def test_windows_score_every_word_once():
-    model = attention_model.Model(np.ones((4, 49), np.float32), np.full((3, attention_model.CLASSES), 10, np.float32),
-                                  np.zeros((16, attention_model.CLASSES), np.float32), np.zeros(attention_model.CLASSES, np.float32))
-    sizes = [1, 31, 32, 33, 56, 57, 500]
-    gains = attention_model.gains([np.append(np.zeros(n - 1, int), 2) for n in sizes], 2, model)
-    assert gains == pytest.approx(sizes)  # each word gains log10(10)
+    weights, parts, ratios, _ = _random_model(6)
+    sizes, rng = np.array([1, 31, 32, 33, 56, 57, 150]), np.random.default_rng(1)
+    texts = [np.append(rng.integers(1, 6, n - 1), 0) for n in sizes]  # word 0 is the end mark
+    expected, step = [], attention_model.WINDOW - attention_model.CONTEXT
+    for text in texts:
+        after = [0, *text]
+        for i, word in enumerate(text):
+            first = 0 if i < attention_model.WINDOW else (i - attention_model.CONTEXT) // step * step
+            expected.append(_plain_gain(after[first:i + 1], word, weights, parts, ratios))
+    found = attention_model.gains(np.concatenate(texts), sizes, parts, ratios, weights)
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_probabilities_of_the_next_word_sum_to_one():
+    weights, parts, ratios, frequency = _random_model(9)
+    texts = np.array([[3, 5, w, 0] for w in range(9)])
+    found = attention_model.gains(texts.ravel(), np.full(9, 4), parts, ratios, weights).reshape(9, 4)[:, 2]
+    assert (frequency * 10**found).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_of_odd_texts(spark):
+    # Made-up rows: none to learn from, an empty table, a very long word, repeated ids, and a column named like a helper.
+    schema = "doc_id long, text string, held_out boolean, row string"
+    rows = [(1, None, False, "x"), (1, None, False, "x"), (2, "b" * 300_000, False, None), (3, "\u00a0 \u4e2d b", True, "y")]
+    scored = lm_scores.score_texts(spark.createDataFrame(rows, schema), BYTE_BPE).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in scored] == [(1, 1, 1, 4), (1, 1, 1, 4), (2, 2, 2, 4), (3, 4, 1, 4)]
+    assert all(math.isfinite(r.score) for r in scored)
+    untaught = lm_scores.score_texts(spark.createDataFrame(rows[3:], schema), BYTE_BPE).first()
+    assert (untaught.n_known, untaught.train_tokens, untaught.base_score, untaught.score) == (0, 0, 0.0, 0.0)
+    assert lm_scores.score_texts(spark.createDataFrame([], schema), BYTE_BPE).count() == 0
