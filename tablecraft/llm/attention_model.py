@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 
-WIDTH, CLASSES = 8, 8
+WIDTH, CLASSES = 4, 8
 #: Words in a window, and how many of them at its start were scored by the window before.
 WINDOW, CONTEXT = 32, 8
 ROW = 3 * WIDTH + CLASSES
 OUTPUT_ROWS = -(-(WIDTH + 1) * CLASSES // ROW)
 #: Windows in a training step, and the length of its first move.
-BATCH, RATE = 128, 0.3
+BATCH, RATE = 256, 0.3
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
@@ -55,7 +55,7 @@ def _sums(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 def word_parts(weights: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The parts of words whose subword ids follow each other in ``ids``, ``sizes`` for each word."""
-    return _sums(np.repeat(np.arange(len(sizes)), sizes), weights[ids], len(sizes)) / sizes[:, None].astype(np.float32)
+    return np.add.reduceat(weights[ids], np.cumsum(sizes) - sizes) / sizes[:, None].astype(np.float32)
 
 
 def class_shares(parts: np.ndarray) -> np.ndarray:
@@ -100,7 +100,10 @@ class Learner:
         x = np.vstack([np.zeros((1, ROW), np.float32), word_parts(self.weights, ids, sizes)])
         out, bias = _output(self.weights)
         q, k, v = np.split(x[at[:, :-1], :3 * d], 3, -1)
-        a = np.exp(np.clip(q @ k.transpose(0, 2, 1) * scale, -30, 30)) * _CAUSAL
+        q = q * scale
+        a = q @ k.transpose(0, 2, 1)
+        np.exp(np.clip(a, -30, 30, out=a), out=a)
+        a *= _CAUSAL
         a /= a.sum(-1, keepdims=True)
         o = a @ v
         pi = _softmax(o @ out + bias)
@@ -114,9 +117,10 @@ class Learner:
         d_r = (-pi / (mean * gain) + share.sum((0, 1)) / n / mean) * real / n
         d_class = r * (d_r - (r * d_r).sum(-1, keepdims=True))
         d_o = d_logit @ out.T
-        d_a = d_o @ v.transpose(0, 2, 1)
-        d_s = a * (d_a - (a * d_a).sum(-1, keepdims=True)) * scale
-        d_in = np.concatenate([d_s @ k, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_o], -1)
+        d_s = d_o @ v.transpose(0, 2, 1)
+        d_s -= (o * d_o).sum(-1, keepdims=True)
+        d_s *= a
+        d_in = np.concatenate([d_s @ k * scale, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_o], -1)
         d_x = np.hstack([_sums(at[:, :-1].ravel(), d_in.reshape(-1, 3 * d), len(x)),
                          _sums(at[:, 1:].ravel(), d_class.reshape(-1, CLASSES), len(x))])[1:]
         used, which = np.unique(ids, return_inverse=True)

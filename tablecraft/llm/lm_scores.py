@@ -36,9 +36,9 @@ COUNTED = 1_000_000
 #: Words for each training task, so that the weights it passes on stay small against the texts it reads.
 TASK_WORDS = 1_000_000
 #: Bytes and number of other words that a task remembers.
-KEPT_BYTES, KEPT_WORDS = 32_000_000, 300_000
+KEPT_BYTES, KEPT_WORDS = 16_000_000, 100_000
 #: Texts handled at once, and rows of weights passed on at once.
-TEXTS, BLOCK = 500, 512
+TEXTS, BLOCK = 200, 2_048
 
 
 def split_words(text: str | None) -> list[bytes]:
