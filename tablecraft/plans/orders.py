@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
 
 REFUNDED = "R"
@@ -65,3 +66,49 @@ r AS (SELECT 'order' AS level, order_id, date_trunc('month', d)::DATE AS period_
       UNION ALL SELECT 'quarter', NULL, date_trunc('quarter', d)::DATE, count(*), sum(revenue), sum(cost) FROM o GROUP BY 3)
 SELECT *, revenue - cost AS profit, (revenue - cost) / orders AS profit_per_order FROM r
 """
+
+
+PRICED_BY = ["l_extendedprice", "l_discount", "l_tax"]
+
+
+def ledger_entries(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Price, coupon, tax and credit of each order, from distinct lines that have all three amounts.
+
+    An order's entries add up to what its customer paid in the end; a refunded line is credited in full.
+    """
+    price, refunded = F.col("l_extendedprice"), F.coalesce(F.col("l_returnflag") == REFUNDED, F.lit(False))
+    coupon, tax = -price * F.col("l_discount"), price * (1 - F.col("l_discount")) * F.col("l_tax")
+    amounts = {"price": price, "coupon": coupon, "tax": tax, "credit": F.when(refunded, -(price + coupon + tax))}
+    per_order = lines.groupBy(F.col("l_orderkey").alias("order_id")).agg(
+        *[F.struct(F.lit(name).alias("category"), F.count(a).alias("lines"), F.sum(a).alias("amount")).alias(name)
+          for name, a in amounts.items()])
+    known = orders.select(F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("customer_id"),
+                          F.to_date("o_orderdate").alias("order_date"))
+    return (per_order.join(known, "order_id", "left")
+            .select("order_id", "customer_id", "order_date", F.inline(F.array(*amounts))).where("lines > 0")
+            .select("order_id", "category", "customer_id", "order_date", "lines", "amount"))
+
+
+def unit_economics_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ledger by category and, beside it, the lines that can't be priced."""
+    root = new_run_dir(spark, "unit_economics")
+    lines = read_table(spark, tables_dir, "lineitem").distinct()
+    lines.where(" OR ".join(f"{c} IS NULL" for c in PRICED_BY)).write.parquet(f"{root}/unpriced_lines")
+    ledger = ledger_entries(lines.dropna(subset=PRICED_BY), read_table(spark, tables_dir, "orders"))
+    ledger.write.partitionBy("category").parquet(f"{root}/ledger")
+    return spark.read.parquet(f"{root}/ledger").select(ledger.columns)
+
+
+# DuckDB statement computing the same result independently.
+UNIT_ECONOMICS_LEDGER_SQL = """
+WITH l AS (SELECT DISTINCT * FROM lineitem
+           WHERE l_extendedprice IS NOT NULL AND l_discount IS NOT NULL AND l_tax IS NOT NULL),
+e AS (SELECT l_orderkey, 'price' AS category, l_extendedprice AS a FROM l
+      UNION ALL SELECT l_orderkey, 'coupon', -l_extendedprice * l_discount FROM l
+      UNION ALL SELECT l_orderkey, 'tax', l_extendedprice * (1 - l_discount) * l_tax FROM l
+      UNION ALL SELECT l_orderkey, 'credit', -l_extendedprice * (1 - l_discount) * (1 + l_tax) FROM l
+      WHERE l_returnflag = 'R')
+SELECT l_orderkey AS order_id, category, o_custkey AS customer_id, o_orderdate::DATE AS order_date,
+       count(*) AS lines, sum(a) AS amount
+FROM e LEFT JOIN orders ON o_orderkey = l_orderkey GROUP BY ALL
+"""
