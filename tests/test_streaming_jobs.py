@@ -40,6 +40,23 @@ def test_count_windows_close_on_size_and_time(spark, tmp_path):
     assert got == [(T0, 10), (T0 + dt.timedelta(seconds=10), 1), (T0 + dt.timedelta(minutes=45), 1)]
 
 
+def test_count_window_state_is_shared_by_groups_of_users(spark, tmp_path):
+    users = jobs.USER_GROUPS + 500
+    rows = [_event(user, 0, 1) for user in range(users)] + [_event(2**62 + 1, 0, 1)]
+    # Made-up later events: the first closes every window, the second makes the first final.
+    flush = [_event(None, 60 * 24 * 30, 60 * 24 * 30), _event(None, 60 * 24 * 60, 60 * 24 * 60)]
+    live = tmp_path / "live"
+    for i, batch in enumerate([rows, flush]):
+        spark.createDataFrame(batch, WEB_EVENTS).coalesce(1).write.parquet(str(live / f"chunk_{i:03d}"))
+    q = jobs.user_count_windows_stream(jobs.click_stream(spark, str(live), max_files_per_trigger=1),
+                                       str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    got = {r.user_id: r.event_count for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    assert got == {user: 1 for user in [*range(users), 2**62 + 1]}
+    state_rows = [op["numRowsUpdated"] for p in q.second.recentProgress for op in p["stateOperators"]]
+    assert 0 < max(state_rows) <= jobs.USER_GROUPS
+
+
 def test_continuous_run_processes_available_files(spark, tmp_path):
     live = tmp_path / "live"
     spark.createDataFrame([_event(1, 0, 0), _event(2, 1, 1)], WEB_EVENTS).write.parquet(str(live / "chunk_000"))
