@@ -164,16 +164,22 @@ def device_activity_upsert(spark: SparkSession, tables_dir: str, as_of: dt.date
 
 # ---------------------------------------------------------------- hourly dedup
 
+#: Tasks that share the merge of one event date.
+TASKS_PER_DATE = 8
+#: Order in which hourly files keep the events of a visit together, so that they compress well.
+VISIT_ORDER = ("ip", "device_id", "event_time")
+
+
 def hourly_dedup(raw: DataFrame) -> DataFrame:
     """Deduplicate each arrival hour on its own: one row per event per hour of ``received_at``.
 
-    Copies meet in one task through the group-by on (hour, event values); the write that
-    follows rebalances the rows by hour.
+    One shuffle brings each hour into one task, where its copies are folded and its partition is written.
     """
     values = [c for c in SOURCE_COLUMNS if c != "received_at"]
     ev = raw.where(F.col("event_time").isNotNull()).withColumn(
         "arrival_hour", F.date_format("received_at", "yyyy-MM-dd-HH"))
-    return ev.groupBy("arrival_hour", *values).agg(F.min("received_at").alias("received_at"))
+    folded = ev.repartition("arrival_hour").groupBy("arrival_hour", *values).agg(F.min("received_at").alias("received_at"))
+    return folded.sortWithinPartitions("arrival_hour", *VISIT_ORDER)
 
 
 def load_arrival_hour(raw: DataFrame, path: str, hour: dt.datetime) -> None:
@@ -181,19 +187,26 @@ def load_arrival_hour(raw: DataFrame, path: str, hour: dt.datetime) -> None:
     start = hour.replace(minute=0, second=0, microsecond=0)
     rows = raw.where((F.col("received_at") >= F.lit(start))
                      & (F.col("received_at") < F.lit(start + dt.timedelta(hours=1))))
-    overwrite_partitions(hourly_dedup(rows), path, ["arrival_hour"])
+    overwrite_partitions(hourly_dedup(rows), path, ["arrival_hour"], gathered=True)
 
 
 def merge_hours(hours: DataFrame) -> DataFrame:
-    """Merge hourly partitions into event-date partitions, keeping each event's earliest arrival."""
-    return dedup_redeliveries(hours.drop("arrival_hour").select(*SOURCE_COLUMNS)).withColumn("event_date", utc_date())
+    """Merge hourly partitions into event-date partitions, keeping each event's earliest arrival.
+
+    One shuffle deals the rows by date and by a hash of the visitor, so that copies meet and a date
+    is merged and written by a few tasks.
+    """
+    share = F.pmod(F.xxhash64("ip", "device_id"), F.lit(TASKS_PER_DATE))
+    rows = hours.select(*SOURCE_COLUMNS, utc_date().alias("event_date"), share.alias("_share"))
+    return dedup_redeliveries(rows.repartition("event_date", "_share")).drop("_share")
 
 
 def web_events_hourly_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly deduplicated arrival partitions, merged into deduplicated event-date partitions."""
     root = new_run_dir(spark, "hourly_dedup")
-    overwrite_partitions(hourly_dedup(raw_events(spark, tables_dir)), f"{root}/hours", ["arrival_hour"])
-    overwrite_partitions(merge_hours(spark.read.parquet(f"{root}/hours")), f"{root}/events", ["event_date"])
+    overwrite_partitions(hourly_dedup(raw_events(spark, tables_dir)), f"{root}/hours", ["arrival_hour"], gathered=True)
+    overwrite_partitions(merge_hours(spark.read.parquet(f"{root}/hours")), f"{root}/events", ["event_date"],
+                         gathered=True)
     return spark.read.parquet(f"{root}/events").select(*SOURCE_COLUMNS, "event_date")
 
 

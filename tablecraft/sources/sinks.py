@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], gathered: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a daily load idempotent: rerunning a day rewrites that
     day's folder and leaves every other folder's files untouched.  Rows are rebalanced on the
     partition columns first, so each folder gets few files; adaptive execution splits a
     folder's rows over several tasks when they are many and merges small folders' tasks.
+    Rows whose folders are ``gathered`` in few tasks already are written as they lie.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    rows = df if gathered else df.hint("rebalance", *partition_by)
+    (rows.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))

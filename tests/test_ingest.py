@@ -101,3 +101,12 @@ def test_devices_merged_day_by_day_equal_one_batch(spark, small):
             table = spark.createDataFrame(g.merge_device_day(table, activity, day).toArrow())
     want = g.device_batch(activity.where(F.col("date") <= F.lit(days[-1])))
     assert table.exceptAll(want).isEmpty() and want.exceptAll(table).isEmpty() and want.count() > 10
+
+
+def test_hourly_dedup_shuffles_each_row_once_per_step(spark, small, tmp_path):
+    raw = g.raw_events(spark, small)
+    path = str(tmp_path / "hours")
+    hours = g.hourly_dedup(raw)
+    g.overwrite_partitions(hours, path, ["arrival_hour"], gathered=True)
+    for step in (hours, g.merge_hours(spark.read.parquet(path))):
+        assert step._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
