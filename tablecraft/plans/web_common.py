@@ -16,7 +16,17 @@ AS_OF = dt.date(2023, 3, 31)
 UNKNOWN = "unknown"
 
 
+#: Bytes of event files that one task reads.
+EVENT_SPLIT = "32MB"
+
+
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw click events, read in small splits.
+
+    Event files are about 20 times smaller than their rows in memory, and most jobs fold copies
+    where they read them, so the split bounds the memory of a reading task as the table grows.
+    """
+    spark.conf.set("spark.sql.files.maxPartitionBytes", EVENT_SPLIT)
     return read_table(spark, tables_dir, "web_events")
 
 

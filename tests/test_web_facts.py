@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.operators.cumulate import datelist_backfill, datelist_step
-from tablecraft.plans import web_facts as w
+from tablecraft.plans import web_common, web_facts as w
+from tablecraft.sources.schemas import WEB_EVENTS
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -85,3 +86,15 @@ def test_site_hits_job_writes_the_run_date_alone(spark, tmp_path):
     got = {(r.user_id, r.date.day): (r.month_start, r.metric_name, r.metric_array) for r in spark.read.parquet(f"{tmp_path}/hits").collect()}
     start = dt.date(2023, 1, 1), "site_hits"
     assert got == {(1, 3): (*start, [0.0, 0.0, 2.0]), (2, 3): (*start, [0.0, 0.0, 1.0]), (1, 4): (*start, [0.0, 0.0, 0.0, 1.0])}
+
+
+def test_events_are_read_in_small_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_common, "EVENT_SPLIT", "1KB")
+    columns = [F.col("id").alias("user_id")] + [F.lit(None).cast(f.dataType).alias(f.name) for f in WEB_EVENTS.fields[1:]]
+    spark.range(4000).select(*columns).coalesce(1).write.parquet(str(tmp_path / "web_events.parquet"))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        assert web_common.raw_events(spark, str(tmp_path)).rdd.getNumPartitions() >= 4
+    finally:
+        spark.conf.set(key, before)
