@@ -1,4 +1,7 @@
 import datetime as dt
+import json
+
+import pandas as pd
 
 from tablecraft.sources.schemas import WEB_EVENTS
 from tablecraft.streaming import jobs
@@ -29,6 +32,28 @@ def test_redelivery_horizon(spark, tmp_path):
     assert kept == [T0, T0 + dt.timedelta(minutes=40)]
 
 
+def test_redelivery_state_holds_only_the_last_minutes():
+    class State:
+        # Made-up stand-in for the state of one group of events.
+        exists, value = False, None
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.value = value
+
+        def setTimeoutTimestamp(self, millis):
+            pass
+
+    days = pd.date_range("2023-01-01", periods=28, freq="D")
+    rows = pd.DataFrame({"_fp": [f"event {i}" for i in range(28)], "_bucket": 0, "received_at": days})
+    state = State()
+    out = pd.concat(jobs._dedup_within_horizon((0,), iter([rows]), state))
+    assert len(out) == 28
+    assert list(json.loads(state.value[0])) == ["event 27"]
+
+
 def test_count_windows_close_on_size_and_time(spark, tmp_path):
     rows = [_event(5, 0, 1, url=f"https://h/{i:02d}", second=i) for i in range(11)]  # 11 events within a minute
     rows += [_event(5, 45, 46)]                                                       # 45 minutes later
