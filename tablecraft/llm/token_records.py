@@ -15,15 +15,16 @@ records of their own, ordered by text; an empty table gives an empty index.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -32,12 +33,16 @@ from tablecraft.llm.common import read_table
 from tablecraft.runtime import new_run_dir
 
 HEADER, FOOTER = 12, 4
-#: Encoded words that a worker keeps.
-CACHED_WORDS = 1_000_000
+#: Encoded words that a worker holds at most, and how many of them it keeps when there are more.  The first
+#: words met are mostly the common ones.  Every worker of a machine has its own, so they stay small.
+CACHED_WORDS, KEPT_WORDS = 400_000, 200_000
+#: New words encoded in one text; the tokenizer takes longer for each word of a long text.
+LINE_WORDS = 30
 #: Bytes that one vectorized checksum step takes from each record.
 LANE = 256
 #: White space next to white space, or the character that marks cuts.
-_TIED = re.compile(r"\s\s|\0")
+_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+_TIED = rf"{_SPACE}{_SPACE}|\x00"
 
 
 @lru_cache(maxsize=1)
@@ -99,35 +104,47 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = '"ByteLevel"' in self.tokenizer.to_str().partition('"pre_tokenizer"')[2].partition("}")[0]
         self.line_feed = self.encode("\n")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b"", "\n": self.line_feed}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words in texts of one word a line, and cut the ids at the line feeds."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        new = sorted(words.difference(self.known, "\n"))
-        self.known["\n"] = self.line_feed
-        lines = [new[i:i + 1000] for i in range(0, len(new), 1000)]
-        encoded = self.tokenizer.encode_batch_fast(["\n".join(part) for part in lines], add_special_tokens=False)
-        feed, width = int(np.frombuffer(self.line_feed, self.id_type)[0]), self.id_type.itemsize
-        for part, e in zip(lines, encoded, strict=True):
-            ids = np.array(e.ids, self.id_type)
-            ends = [*(np.flatnonzero(ids == feed) * width).tolist(), len(ids) * width]
-            raw, starts = ids.tobytes(), [0, *(e + width for e in ends[:-1])]
-            self.known.update((w, raw[a:b]) for w, a, b in zip(part, starts, ends, strict=True))
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, each followed by a line feed, and cut the ids at the line feeds."""
+        if not words:
+            return
+        lines = ["\n".join([*words[i:i + LINE_WORDS], ""]) for i in range(0, len(words), LINE_WORDS)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), self.id_type)
+        feed, width = np.frombuffer(self.line_feed, self.id_type)[0], self.id_type.itemsize
+        ends = np.flatnonzero(ids == feed) * width
+        raw, starts = ids.tobytes(), [0, *(ends[:-1] + width).tolist()]
+        self.known.update(zip(words, map(raw.__getitem__, map(slice, starts, ends.tolist())), strict=True))
 
     def texts(self, texts: list[str]) -> list[bytes]:
-        apart = [self.by_word and not _TIED.search(t) and not any(s in t for s in self.special) for t in texts]
+        if not texts:
+            return []
+        column = pa.array(texts, pa.large_string())
+        tied = pc.match_substring_regex(column, _TIED).to_pylist()
+        apart = [self.by_word and not bad and not any(s in t for s in self.special) for t, bad in zip(texts, tied, strict=True)]
         # A space goes with the word after it; a line feed stands alone.
-        split = [t.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if ok else []
-                 for t, ok in zip(texts, apart, strict=True)]
-        self.learn(set().union(*split))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) if ok else self.encode(t)
-                for t, words, ok in zip(texts, split, apart, strict=True)]
+        marked = pc.replace_substring(pc.if_else(pa.array(apart), column, ""), "\n", "\0\n\0")
+        split = pc.split_pattern(pc.replace_substring(marked, " ", "\0 "), "\0")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.learn([w for w in words if w not in self.known])
+        ids = [self.known[w] for w in words]
+        if len(self.known) > CACHED_WORDS:
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
+
+        # Lay the ids of all words end to end, then cut them by text.
+        number, width = coded.indices.to_numpy(), self.id_type.itemsize
+        size = np.array([len(i) for i in ids], np.int64) // width
+        start, size = (np.cumsum(size) - size)[number], size[number]
+        ends = np.cumsum(size)
+        raw = np.frombuffer(b"".join(ids), self.id_type)[np.repeat(start - ends + size, size) + np.arange(size.sum())].tobytes()
+        cuts = (np.append(0, ends)[split.offsets.to_numpy()] * width).tolist()
+        return [raw[a:b] if ok else self.encode(t) for t, ok, a, b in zip(texts, apart, cuts, cuts[1:], strict=False)]
 
 
 @lru_cache(maxsize=1)

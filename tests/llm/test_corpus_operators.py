@@ -169,6 +169,18 @@ def test_records_round_trip_and_checksum(docs, tmp_path):
         start += len(ids)
 
 
+def test_word_encoder_keeps_few_words_and_matches_the_library(monkeypatch):
+    monkeypatch.setattr(token_records, "CACHED_WORDS", 50)
+    monkeypatch.setattr(token_records, "KEPT_WORDS", 20)
+    encoder = token_records.WordEncoder(BYTE_BPE, "H")
+    # Made-up texts, some with white space that joins into one token.
+    texts = [" ".join(f"word{i}x{j}" for i in range(40)) for j in range(5)]
+    texts += ["", "\n", "a  b", "a\n\n b", "a\0b", "a\t b", "a\u3000 b", "\x1c\x1d a", "don't\n'll x1y2 ", "<|endoftext|> a"]
+    for _ in range(2):
+        assert encoder.texts(texts) == [encoder.encode(t) for t in texts]
+        assert len(encoder.known) == 20
+
+
 @pytest.mark.parametrize("ranked", [True, False])
 def test_pieces_restore_texts_and_match_the_library(docs, tmp_path, ranked):
     """Ids equal the library's, for the given model and for one that stores log probabilities."""
