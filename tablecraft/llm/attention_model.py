@@ -27,9 +27,9 @@ BATCH, RATE = 256, 0.3
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(-1, keepdims=True))
-    return e / e.sum(-1, keepdims=True)
+def _softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
+    e = np.exp(x - x.max(axis, keepdims=True))
+    return e / e.sum(axis, keepdims=True)
 
 
 def _output(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,19 +48,17 @@ def first_weights(n_ids: int, seed: int = 0) -> np.ndarray:
 
 def _sums(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """The sum of the values of each index below ``n``."""
-    width = values.shape[1]
-    places = index[:, None] * width + np.arange(width)
-    return np.bincount(places.ravel(), values.ravel(), n * width).reshape(n, width).astype(np.float32)
+    return np.array([np.bincount(index, column, n) for column in values.T], np.float32).T
 
 
 def word_parts(weights: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The parts of words whose subword ids follow each other in ``ids``, ``sizes`` for each word."""
-    return np.add.reduceat(weights[ids], np.cumsum(sizes) - sizes) / sizes[:, None].astype(np.float32)
+    return _sums(np.repeat(np.arange(len(sizes)), sizes), weights[ids], len(sizes)) / sizes[:, None].astype(np.float32)
 
 
 def class_shares(parts: np.ndarray) -> np.ndarray:
     """P(class | word)."""
-    return _softmax(parts[:, 3 * WIDTH:])
+    return _softmax(np.ascontiguousarray(parts[:, 3 * WIDTH:].T), 0).T
 
 
 def _windows(sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,35 +97,39 @@ class Learner:
         ids, sizes = spelling.ids(seen[1:])
         x = np.vstack([np.zeros((1, ROW), np.float32), word_parts(self.weights, ids, sizes)])
         out, bias = _output(self.weights)
-        q, k, v = np.split(x[at[:, :-1], :3 * d], 3, -1)
-        q = q * scale
+        before, after = at[:, :-1], at[:, 1:].ravel()
+        q, k, v = (x[:, i * d:(i + 1) * d][before] for i in range(3))
+        q *= scale
         a = q @ k.transpose(0, 2, 1)
         np.exp(np.clip(a, -30, 30, out=a), out=a)
         a *= _CAUSAL
         a /= a.sum(-1, keepdims=True)
-        o = a @ v
-        pi = _softmax(o @ out + bias)
-        real = (rows[:, 1:] >= 0)[..., None].astype(np.float32)
+        o = (a @ v).reshape(-1, d)
+        # Classes come first from here on, which numpy adds up faster than many short rows.
+        pi = _softmax(out.T @ o.T + bias[:, None], 0)
+        real = (rows[:, 1:] >= 0).ravel().astype(np.float32)
         n = np.float32(real.sum())
-        r = _softmax(x[:, 3 * d:])[at[:, 1:]]
-        mean = (r * real).sum((0, 1)) / n + np.float32(1e-6)
-        gain = (pi * r / mean).sum(-1, keepdims=True)
-        share = pi * r / mean / gain * real
+        r = _softmax(np.ascontiguousarray(x[:, 3 * d:].T), 0)[:, after]
+        mean = (r @ real / n + np.float32(1e-6))[:, None]
+        share = pi * r / mean
+        gain = share.sum(0)
+        share *= real / gain
         d_logit = (pi * real - share) / n
-        d_r = (-pi / (mean * gain) + share.sum((0, 1)) / n / mean) * real / n
-        d_class = r * (d_r - (r * d_r).sum(-1, keepdims=True))
-        d_o = d_logit @ out.T
+        d_r = (share.sum(1, keepdims=True) / n - pi / gain) / mean * (real / n)
+        d_class = r * (d_r - (r * d_r).sum(0))
+        d_o = (out @ d_logit).T
+        rest = np.einsum("nd,nd->n", o, d_o).reshape(*before.shape, 1)
+        d_o = np.ascontiguousarray(d_o).reshape(v.shape)
         d_s = d_o @ v.transpose(0, 2, 1)
-        d_s -= (o * d_o).sum(-1, keepdims=True)
+        d_s -= rest
         d_s *= a
         d_in = np.concatenate([d_s @ k * scale, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_o], -1)
-        d_x = np.hstack([_sums(at[:, :-1].ravel(), d_in.reshape(-1, 3 * d), len(x)),
-                         _sums(at[:, 1:].ravel(), d_class.reshape(-1, CLASSES), len(x))])[1:]
+        d_x = np.hstack([_sums(before.ravel(), d_in.reshape(-1, 3 * d), len(x)), _sums(after, d_class.T, len(x))])[1:]
         used, which = np.unique(ids, return_inverse=True)
         layer = np.zeros((OUTPUT_ROWS, ROW), np.float32)
         d_out, d_bias = _output(layer)
-        d_out[:] = o.reshape(-1, d).T @ d_logit.reshape(-1, CLASSES)
-        d_bias[:] = d_logit.sum((0, 1))
+        d_out[:] = (d_logit @ o).T
+        d_bias[:] = d_logit.sum(1)
         self._move(used, _sums(which, np.repeat(d_x / sizes[:, None].astype(np.float32), sizes, 0), len(used)))
         self._move(slice(-OUTPUT_ROWS, None), layer)
 

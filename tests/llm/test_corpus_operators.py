@@ -367,3 +367,19 @@ def test_scores_of_odd_texts(spark):
     untaught = lm_scores.score_texts(spark.createDataFrame(rows[3:], schema), BYTE_BPE).first()
     assert (untaught.n_known, untaught.train_tokens, untaught.base_score, untaught.score) == (0, 0, 0.0, 0.0)
     assert lm_scores.score_texts(spark.createDataFrame([], schema), BYTE_BPE).count() == 0
+
+
+def test_encoded_texts_keep_every_word_and_spell_only_the_others(spark):
+    # Made-up texts: white space at both ends, a no-break space, an empty text and none.
+    texts = [" The\x0bcat\tTHE\n", "  dog cat", "", None]
+    speller = lm_scores.Speller(open(BYTE_BPE, encoding="utf-8").read())
+    vocabulary = spark.sparkContext.broadcast(([b"", b"the"], np.array([speller.end, 5]), np.array([1, 1]), speller.tokenizer.to_str()))
+    docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    for row in lm_scores._encoded(docs, vocabulary).collect():
+        words = [w.lower().encode() for w in WORD.findall(texts[row.doc_id] or "")] + [b""]
+        numbers = [{b"": 0, b"the": 1}.get(w, -1) for w in words]
+        other = [w for w, n in zip(words, numbers, strict=True) if n < 0]
+        ids, counts = speller.spell(other)
+        assert np.frombuffer(row.numbers, np.int32).tolist() == numbers and [bytes(w) for w in row.other] == other
+        assert np.frombuffer(row.ids, np.int32).tolist() == ids.tolist()
+        assert np.frombuffer(row.id_counts, np.int32).tolist() == counts.tolist()
