@@ -18,15 +18,21 @@ UNKNOWN = "unknown"
 
 #: Bytes of event files that one task reads.
 EVENT_SPLIT = "32MB"
+#: Partitions that shuffled events are dealt into at first, at least; adaptive execution merges small ones.
+EVENT_PARTITIONS = 200
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw click events, read in small splits.
+    """The raw click events, read in small splits and shuffled in many partitions.
 
     Event files are about 20 times smaller than their rows in memory, and most jobs fold copies
     where they read them, so the split bounds the memory of a reading task as the table grows.
+    Jobs then shuffle the events.  In a session with few partitions each would grow with the table;
+    many are merged up to the advisory size (64 MB) and no further.
     """
     spark.conf.set("spark.sql.files.maxPartitionBytes", EVENT_SPLIT)
+    partitions = max(EVENT_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
     return read_table(spark, tables_dir, "web_events")
 
 

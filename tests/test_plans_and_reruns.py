@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.cumulate import datelist_backfill, run_datelist_day
 from tablecraft.plans import basketball, ingest, matches, quality_checks, sessions, web_analytics, web_facts
+from tablecraft.plans.web_common import events
 from tablecraft.runtime import new_run_dir
+from tablecraft.sources.schemas import WEB_EVENTS
 from tablecraft.sources.sinks import overwrite_partitions
 
 LAZY_BATCH_JOBS = [
@@ -68,3 +70,20 @@ def test_reduced_day_reload_is_idempotent(spark, small):
     web_facts.load_reduced_day(spark, path, daily, dt.date(2023, 3, 31))
     twice = sorted(map(tuple, web_facts.read_reduced(spark, path).collect()), key=str)
     assert once == twice
+
+
+def test_shuffled_events_are_split_by_size(spark, tmp_path):
+    # Made-up events in a session with two shuffle partitions, of which small ones are merged up to 16 KB.
+    times = [dt.datetime(2023, 1, 3) + dt.timedelta(seconds=i) for i in range(5000)]
+    rows = [(i, i, f"10.0.0.{i}", "h", f"https://h/{i}", None, None, t, t, "{}") for i, t in enumerate(times)]
+    spark.createDataFrame(rows, WEB_EVENTS).write.parquet(str(tmp_path / "web_events.parquet"))
+    few = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+           "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+    before = {key: spark.conf.get(key) for key in few}
+    try:
+        for key, value in few.items():
+            spark.conf.set(key, value)
+        assert events(spark, str(tmp_path)).rdd.getNumPartitions() > 2
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
