@@ -15,7 +15,7 @@ from tablecraft.functions.web import host_key, parse_payload, payload_field, url
 from tablecraft.operators.quality import key_audit, null_rate, rate_checks
 from tablecraft.operators.sessions import BUCKET_SECONDS, previous_time
 from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS, calendar,
-                                         devices, events, raw_events)
+                                         devices, event_values, events, raw_events)
 from tablecraft.sources import read_table
 from tablecraft.sources.schemas import KEYS
 
@@ -201,7 +201,7 @@ def stale_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_completion_ratio_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed checkouts over checkout page views per day; under 1% fails."""
-    ev = events(spark, tables_dir).withColumn("path", url_path())
+    ev = event_values(raw_events(spark, tables_dir), date=utc_date(), path=url_path())
     per = ev.groupBy("date").agg(F.count_if(F.col("path") == "/checkout").alias("checkout_views"),
                                  F.count_if(F.col("path") == "/checkout/complete").alias("completions"))
     per = per.where(F.col("checkout_views") > 0)

@@ -87,3 +87,11 @@ def test_shuffled_events_are_split_by_size(spark, tmp_path):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def _shuffles(df):
+    return "\n".join(line for line in _plan(df).splitlines() if "Exchange" in line)
+
+
+def test_checkout_ratio_shuffles_no_payloads(spark, small):
+    assert "payload" not in _shuffles(quality_checks.checkout_completion_ratio_check(spark, small))
