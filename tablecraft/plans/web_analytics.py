@@ -17,8 +17,8 @@ from tablecraft.operators.skew import heaviest_keys, salted_join
 from tablecraft.plans.basketball import box_rows
 from tablecraft.plans.quality_checks import SQL_PATH
 from tablecraft.plans.web_common import (AS_OF, SPAN_START, SQL_CALENDAR, SQL_DEVICES, SQL_EVENTS,
-                                         SQL_SIGNED_IN, UNKNOWN, calendar, device_lookup, events, raw_events,
-                                         signed_in_rows, with_device_attrs)
+                                         SQL_SIGNED_IN, UNKNOWN, calendar, daily_host_hits, device_lookup, events,
+                                         raw_events, signed_in_rows, with_device_attrs)
 from tablecraft.runtime import new_run_dir
 from tablecraft.sources import read_table
 from tablecraft.sources.sinks import overwrite_partitions, write_parquet
@@ -138,7 +138,7 @@ def signup_funnel(spark: SparkSession, tables_dir: str, steps=FUNNEL_STEPS, hot_
 
 def host_traffic_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily hits per host against the same weekday one week earlier."""
-    hits = events(spark, tables_dir).groupBy("host", "date").agg(F.count(F.lit(1)).alias("hits"))
+    hits = daily_host_hits(spark, tables_dir)
     before = hits.select("host", F.date_add("date", 7).alias("date"), F.col("hits").alias("_before"))
     out = hits.join(before, ["host", "date"], "left")
     week_before = (F.when(F.date_sub("date", 7) < F.lit(SPAN_START), F.lit(None))

@@ -52,6 +52,12 @@ def event_values(web_events: DataFrame, **values: Column) -> DataFrame:
     return distinct_rows(timed, list(named), ignore=["received_at", *named]).toDF(*values)
 
 
+def daily_host_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events per lower-cased host and UTC date."""
+    ev = event_values(raw_events(spark, tables_dir), host=host_key(), date=utc_date())
+    return ev.groupBy("host", "date").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def signed_in_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of signed-in users with an event time (repeats kept), with their UTC date."""
     return (raw_events(spark, tables_dir)

@@ -95,3 +95,7 @@ def _shuffles(df):
 
 def test_checkout_ratio_shuffles_no_payloads(spark, small):
     assert "payload" not in _shuffles(quality_checks.checkout_completion_ratio_check(spark, small))
+
+
+def test_host_traffic_shuffles_no_payloads(spark, small):
+    assert "payload" not in _shuffles(web_analytics.host_traffic_period_change(spark, small))
