@@ -29,8 +29,14 @@ def sessionize_events(ev: DataFrame) -> DataFrame:
     return session_rows(ev, ["ip", "host"], "event_time", GAP_SECONDS).select(*SESSION_COLUMNS)
 
 
+def session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IP, lower-cased host, time and URL of each distinct event."""
+    return event_values(raw_events(spark, tables_dir), ip=F.col("ip"), host=host_key(), event_time=F.col("event_time"),
+                        url=F.col("url"))
+
+
 def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessionize_events(events(spark, tables_dir).select("ip", "host", "event_time", "url"))
+    return sessionize_events(session_events(spark, tables_dir))
 
 
 def web_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +133,7 @@ def sessions_audit_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging, production = f"{root}/staging", f"{root}/production"
     write_parquet(sessions(spark, tables_dir), staging)
     staged = spark.read.parquet(staging)
-    n_events = events(spark, tables_dir).count()
+    n_events = session_events(spark, tables_dir).count()
     checks = audit_sessions(staged, n_events)
     if all(r.passed for r in checks.collect()):
         write_parquet(staged, production)

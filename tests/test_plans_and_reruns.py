@@ -99,3 +99,8 @@ def test_checkout_ratio_shuffles_no_payloads(spark, small):
 
 def test_host_traffic_shuffles_no_payloads(spark, small):
     assert "payload" not in _shuffles(web_analytics.host_traffic_period_change(spark, small))
+
+
+def test_sessions_shuffle_no_payloads(spark, small, monkeypatch):
+    monkeypatch.setattr(sessions, "sessionize_events", lambda ev: ev)
+    assert "payload" not in _shuffles(sessions.sessions(spark, small))
